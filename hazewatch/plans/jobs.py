@@ -10,6 +10,8 @@ table there and return what was stored.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +28,28 @@ DEFAULT_STATE = "Vindhara Pradesh"
 DEFAULT_CITY = "Navgarh"
 
 
+STORE_ROOT_CONF = "spark.hazewatch.storeRoot"
+
+
+def default_store_root(spark: SparkSession) -> str | None:
+    """Where jobs store their tables when no root is passed.
+
+    The ``spark.hazewatch.storeRoot`` setting if present, else a fresh folder
+    under the session's checkpoint directory (a shared folder on a cluster);
+    None when neither is set, in which case jobs return results unstored.
+    """
+    root = spark.conf.get(STORE_ROOT_CONF, None)
+    if root:
+        return root
+    ckpt = spark.sparkContext.getCheckpointDir()
+    if ckpt:
+        return os.path.join(ckpt, "hazewatch-store", uuid.uuid4().hex)
+    return None
+
+
 def _maybe_store(spark: SparkSession, store_root: str | None, name: str, df: DataFrame,
                  partition_time: str | None = None) -> DataFrame:
+    store_root = store_root or default_store_root(spark)
     if store_root is None:
         return df
     store = TableStore(spark, store_root)
@@ -85,6 +107,7 @@ def dim_location_job(spark: SparkSession, tables_dir: str, store_root: str | Non
 def air_quality_fact_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Fact table over the station measures (stored partitioned by day)."""
     stations = _stations(spark, tables_dir)
+    store_root = store_root or default_store_root(spark)
     if store_root is None:
         return dimn.air_quality_fact(stations)
     store = TableStore(spark, store_root)
@@ -119,6 +142,7 @@ def city_hour_rollup_job(spark: SparkSession, tables_dir: str, store_root: str |
 def city_day_rollup_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """City-day means of the city-hour means."""
     daily = rollups.city_day(city_hour_rollup_job(spark, tables_dir))
+    store_root = store_root or default_store_root(spark)
     if store_root is None:
         return daily
     store = TableStore(spark, store_root)
@@ -163,9 +187,9 @@ def date_options_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def default_station_selection(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE,
                               city: str = DEFAULT_CITY) -> tuple[str, str, str, dt.date | None]:
-    """The dashboard's opening selection: first station listed for the city, and its latest day."""
+    """The dashboard's opening selection: first named station listed for the city, and its latest day."""
     locations = dimn.dim_location(_stations(spark, tables_dir))
-    first = serving.station_options(locations, state, city).take(1)
+    first = serving.station_options(locations, state, city).where(F.col("station").isNotNull()).take(1)
     station = first[0]["station"] if first else ""
     days = (
         _stations(spark, tables_dir)
