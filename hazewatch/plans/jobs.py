@@ -248,3 +248,65 @@ def table_preview_job(spark: SparkSession, tables_dir: str, table: str = "statio
                       n: int | None = 10) -> DataFrame:
     """Any ``n`` rows of a named input table, as a data check."""
     return serving.preview(read_input(spark, tables_dir, table), n)
+
+
+# ------------------------------------------------------- landing and bronze
+
+def _required_store(spark: SparkSession, store_root: str | None) -> TableStore:
+    root = store_root or default_store_root(spark)
+    if root is None:
+        raise ValueError(f"no store root: pass store_root, set {STORE_ROOT_CONF} or a checkpoint directory")
+    return TableStore(spark, root)
+
+
+def _local_path(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
+def landing_list_job(spark: SparkSession, tables_dir: str, pattern: str = "**") -> DataFrame:
+    """Files of the landing area whose relative path matches a glob (default: every file)."""
+    from hazewatch.sources.landing import list_files
+
+    return list_files(read_input(spark, tables_dir, "landed_files"), pattern)
+
+
+def landing_ingest_job(spark: SparkSession, tables_dir: str, landing_root: str | None = None) -> DataFrame:
+    """Validate the polled responses, store each new snapshot as a gzipped file, return statuses."""
+    from hazewatch.sources.landing import land_responses
+
+    root = landing_root or os.path.join(_required_store(spark, None).root, "landing")
+    responses = read_input(spark, tables_dir, "feed_responses")
+    landed = read_input(spark, tables_dir, "landed_files").select("path")
+    statuses = land_responses(responses, landed, _local_path(root))
+    return cut_lineage(statuses)
+
+
+def bronze_load_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load every landed file into bronze, aborting the whole load if any file breaks a constraint."""
+    from hazewatch.sources.bronze import load_landed
+
+    return load_landed(_required_store(spark, store_root), read_input(spark, tables_dir, "landed_files"), "abort")
+
+
+def bronze_load_quarantine_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load landed files into bronze, setting bad files aside in a quarantine table with a reason."""
+    from hazewatch.sources.bronze import load_landed
+
+    return load_landed(_required_store(spark, store_root), read_input(spark, tables_dir, "landed_files"), "quarantine")
+
+
+def full_rebuild_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Rebuild every derived table from the bronze table; return the city-day rows."""
+    store = _required_store(spark, store_root)
+    daily = pipeline.full_rebuild(store, read_input(spark, tables_dir, "bronze_snapshots"))
+    return daily.select(*pipeline.stored_columns("city_day"))
+
+
+def landed_files_to_city_day_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Whole flow from the landing area: quarantine load into bronze, full rebuild, daily city indexes."""
+    from hazewatch.sources.bronze import load_landed
+
+    store = _required_store(spark, store_root)
+    bronze = load_landed(store, read_input(spark, tables_dir, "landed_files"), "quarantine")
+    daily = pipeline.full_rebuild(store, bronze)
+    return daily.select(*pipeline.stored_columns("city_day"))
