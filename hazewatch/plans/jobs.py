@@ -147,7 +147,7 @@ def city_day_rollup_job(spark: SparkSession, tables_dir: str, store_root: str |
         return daily
     store = TableStore(spark, store_root)
     cols = daily.columns
-    return store.write("city_day", daily.withColumn("_day", F.col("measurement_date")), ("_day",)).select(*cols)
+    return store.write("city_day", daily, ("measurement_date",)).select(*cols)
 
 
 def city_daily_aqi_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,16 +77,24 @@ def full_rebuild(store: TableStore, bronze: DataFrame, spec: AirQualitySpec = DE
 
 
 def derive_from_stations(store: TableStore, stations: DataFrame, spec: AirQualitySpec = DEFAULT_SPEC) -> DataFrame:
-    """Store the scored wide table, dimensions, fact and rollups built from station rows."""
+    """Store the scored wide table, dimensions, fact and rollups built from station rows.
+
+    Layouts match the incremental refresh: every time-keyed table is
+    partitioned by ``measurement_date``, and ``location_by_date`` keeps the
+    distinct locations of each day for later dimension rebuilds.
+    """
     store.write("aqi_wide", with_day(dimn.aqi_wide(stations, spec), TS), (DATE_PART,))
     star = build_star(stations, spec)
-    dates = store.write("dim_date", star.dim_date)
+    dates = store.write("dim_date", with_day(star.dim_date, "measurement_time"), (DATE_PART,)).drop(DATE_PART)
+    day_locations = stations.select(F.to_date(TS).alias(DATE_PART), *LOCATION_COLUMNS).distinct()
+    store.write("location_by_date", day_locations, (DATE_PART,))
     locations = store.write("dim_location", star.dim_location)
     fact = store.write("air_quality_fact", star.fact, (DATE_PART,))
-    hourly = store.write("city_hour", with_day(rollups.city_hour(fact, dates, locations, spec), "measurement_time"), (DATE_PART,))
+    hourly = store.write(
+        "city_hour", with_day(rollups.city_hour(fact.drop(DATE_PART), dates, locations, spec), "measurement_time"), (DATE_PART,)
+    )
     daily = rollups.city_day(hourly.drop(DATE_PART), spec)
-    stored = store.write("city_day", daily.withColumn("_day", F.col(DATE_PART)), ("_day",))
-    return stored.drop("_day")
+    return store.write("city_day", daily, (DATE_PART,))
 
 
 def stored_columns(name: str, spec: AirQualitySpec = DEFAULT_SPEC) -> list[str]:
