@@ -2,9 +2,11 @@
 
 Each job takes a Spark session and the folder holding the input Parquet
 tables (``aqi_readings``, ``station_measures``, ``bronze_snapshots``,
-``landed_files``, ``feed_responses``) and returns a DataFrame. Jobs whose
-work is to build a stored table also take ``store_root``; they write the
-table there and return what was stored.
+``landed_files``, ``feed_responses``) and returns a DataFrame. Jobs that
+build one derived table also take ``store_root``: given it (or the session
+setting ``spark.hazewatch.storeRoot``) they write the table there and return
+what was stored. Loads, landing and the full rebuild always store their
+tables (default: a folder under the session's checkpoint directory).
 """
 
 from __future__ import annotations
@@ -31,14 +33,18 @@ DEFAULT_CITY = "Navgarh"
 STORE_ROOT_CONF = "spark.hazewatch.storeRoot"
 
 
+def configured_store_root(spark: SparkSession) -> str | None:
+    """The ``spark.hazewatch.storeRoot`` setting, if the session has one."""
+    return spark.conf.get(STORE_ROOT_CONF, None) or None
+
+
 def default_store_root(spark: SparkSession) -> str | None:
-    """Where jobs store their tables when no root is passed.
+    """Where jobs whose work is storing tables write when no root is passed.
 
     The ``spark.hazewatch.storeRoot`` setting if present, else a fresh folder
-    under the session's checkpoint directory (a shared folder on a cluster);
-    None when neither is set, in which case jobs return results unstored.
+    under the session's checkpoint directory (a shared folder on a cluster).
     """
-    root = spark.conf.get(STORE_ROOT_CONF, None)
+    root = configured_store_root(spark)
     if root:
         return root
     ckpt = spark.sparkContext.getCheckpointDir()
@@ -49,7 +55,8 @@ def default_store_root(spark: SparkSession) -> str | None:
 
 def _maybe_store(spark: SparkSession, store_root: str | None, name: str, df: DataFrame,
                  partition_time: str | None = None) -> DataFrame:
-    store_root = store_root or default_store_root(spark)
+    """Store ``df`` as table ``name`` when a store is given or configured; otherwise return it as is."""
+    store_root = store_root or configured_store_root(spark)
     if store_root is None:
         return df
     store = TableStore(spark, store_root)
@@ -107,7 +114,7 @@ def dim_location_job(spark: SparkSession, tables_dir: str, store_root: str | Non
 def air_quality_fact_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Fact table over the station measures (stored partitioned by day)."""
     stations = _stations(spark, tables_dir)
-    store_root = store_root or default_store_root(spark)
+    store_root = store_root or configured_store_root(spark)
     if store_root is None:
         return dimn.air_quality_fact(stations)
     store = TableStore(spark, store_root)
@@ -142,7 +149,7 @@ def city_hour_rollup_job(spark: SparkSession, tables_dir: str, store_root: str |
 def city_day_rollup_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """City-day means of the city-hour means."""
     daily = rollups.city_day(city_hour_rollup_job(spark, tables_dir))
-    store_root = store_root or default_store_root(spark)
+    store_root = store_root or configured_store_root(spark)
     if store_root is None:
         return daily
     store = TableStore(spark, store_root)
@@ -277,8 +284,7 @@ def landing_ingest_job(spark: SparkSession, tables_dir: str, landing_root: str |
     root = landing_root or os.path.join(_required_store(spark, None).root, "landing")
     responses = read_input(spark, tables_dir, "feed_responses")
     landed = read_input(spark, tables_dir, "landed_files").select("path")
-    statuses = land_responses(responses, landed, _local_path(root))
-    return cut_lineage(statuses)
+    return land_responses(responses, landed, _local_path(root))
 
 
 def bronze_load_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

@@ -107,7 +107,8 @@ def landing_handler(store: TableStore, landing_root: str, spec: AirQualitySpec =
         landed_paths = known[0]
         for k in known[1:]:
             landed_paths = landed_paths.unionByName(k)
-        statuses = cut_lineage(landing.assign_status(landing.validate_responses(responses), landed_paths, spec))
+        checked = cut_lineage(landing.validate_responses(responses))
+        statuses = cut_lineage(landing.assign_status(checked, landed_paths, spec))
         store.replace_batch(status_table, statuses.select(*landing.STATUS_COLUMNS), batch_id, None)
         landing.write_landed(statuses, landing_root)
 
@@ -139,7 +140,7 @@ def bronze_refresh_handler(store: TableStore, spec: AirQualitySpec = DEFAULT_SPE
 
 def reading_refresh_handler(store: TableStore, spec: AirQualitySpec = DEFAULT_SPEC) -> Handler:
     """Store new long readings, then recompute the station rows of the dates they touch."""
-    flow = IncrementalFlow(store, spec)
+    flow = IncrementalFlow(store, spec, inputs_only_grow=True)
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         store.replace_batch("readings_input", rows.withColumn(DAY, F.to_date(TS)), batch_id, DAY)
@@ -153,7 +154,7 @@ def reading_refresh_handler(store: TableStore, spec: AirQualitySpec = DEFAULT_SP
 
 def station_refresh_handler(store: TableStore, spec: AirQualitySpec = DEFAULT_SPEC) -> Handler:
     """Store new station rows, then refresh dimensions, fact and rollups for the dates they touch."""
-    flow = IncrementalFlow(store, spec)
+    flow = IncrementalFlow(store, spec, inputs_only_grow=True)
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         store.replace_batch("station_input", rows.withColumn(DAY, F.to_date(TS)), batch_id, DAY)

@@ -46,9 +46,13 @@ def _on_dates(df: DataFrame, dates: list[dt.date]) -> DataFrame:
 class IncrementalFlow:
     """Keeps the stored tables of the flow equal to a full rebuild over all rows seen so far."""
 
-    def __init__(self, store: TableStore, spec: AirQualitySpec = DEFAULT_SPEC):
+    def __init__(self, store: TableStore, spec: AirQualitySpec = DEFAULT_SPEC, inputs_only_grow: bool = False):
+        """``inputs_only_grow``: the stored inputs never lose rows (readings or station rows
+        arriving), so no touched date can become empty. False for bronze input, where a
+        newer file can retract a whole snapshot."""
         self.store = store
         self.spec = spec
+        self.inputs_only_grow = inputs_only_grow
 
     # ------------------------------------------------------------ inputs
     def _stored(self, name: str, dates: list[dt.date]) -> DataFrame | None:
@@ -57,7 +61,7 @@ class IncrementalFlow:
         return _on_dates(self.store.read(name), dates)
 
     def _replace(self, name: str, df: DataFrame, dates: list[dt.date]) -> None:
-        self.store.replace_partitions(name, df, DAY, dates)
+        self.store.replace_partitions(name, df, DAY, dates, may_empty=not self.inputs_only_grow)
 
     # ------------------------------------------------------------ bronze -> stations
     def refresh_clean(self, dates: list[dt.date], bronze_table: str = "bronze") -> None:
