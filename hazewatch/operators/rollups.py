@@ -70,9 +70,8 @@ def city_hour(
     spec: AirQualitySpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """City-hour rollup: mean measures per snapshot time and city over the star join."""
-    joined = star_join(fact, dates, locations, spec).select(
-        "measurement_time", locations["country"], locations["state"], locations["city"], *spec.measure_columns
-    )
+    # The fact carries no location columns, so the names resolve to the dimension's.
+    joined = star_join(fact, dates, locations, spec).select("measurement_time", *CITY_KEYS, *spec.measure_columns)
     units = _mean_units(joined, ["measurement_time", *CITY_KEYS], spec, HOUR_SCALE)
     return _score_hour(units, "measurement_time", spec)
 

@@ -127,13 +127,29 @@ def location_key_collisions_job(spark: SparkSession, tables_dir: str) -> DataFra
     return dimn.location_collisions(dimn.dim_location(_stations(spark, tables_dir)))
 
 
-def star_over_measures(spark: SparkSession, tables_dir: str, spec: AirQualitySpec = DEFAULT_SPEC) -> pipeline.StarTables:
-    """Dimensions (materialised, so their size is known) and fact over the station measures."""
-    star = pipeline.build_star(_stations(spark, tables_dir), spec)
+def on_day(df: DataFrame, day: dt.date, time_col: str = TS) -> DataFrame:
+    """Rows whose time falls on ``day``, as a range predicate the Parquet scan can push down."""
+    start = dt.datetime.combine(day, dt.time())
+    return df.where(
+        (F.col(time_col) >= F.lit(start).cast("timestamp_ntz"))
+        & (F.col(time_col) < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    )
+
+
+def star_over_measures(spark: SparkSession, tables_dir: str, spec: AirQualitySpec = DEFAULT_SPEC,
+                       day: dt.date | None = None) -> pipeline.StarTables:
+    """Dimensions (materialised, so their size is known) and fact over the station measures.
+
+    With ``day``, the fact and time dimension cover that day only (read with a
+    pushed-down time range); the location dimension always covers every day,
+    since any day's readings pair with every location at their coordinates.
+    """
+    stations = _stations(spark, tables_dir)
+    timed = stations if day is None else on_day(stations, day)
     return pipeline.StarTables(
-        dim_date=cut_lineage(star.dim_date),
-        dim_location=cut_lineage(star.dim_location),
-        fact=star.fact,
+        dim_date=cut_lineage(dimn.dim_date(timed, spec.dim_hour_base)),
+        dim_location=cut_lineage(dimn.dim_location(stations)),
+        fact=dimn.air_quality_fact(timed, spec, with_date=True),
     )
 
 
@@ -214,7 +230,7 @@ def station_trend_job(spark: SparkSession, tables_dir: str, state: str | None =
         state, city, station, day = default_station_selection(
             spark, tables_dir, state or DEFAULT_STATE, city or DEFAULT_CITY
         )
-    star = star_over_measures(spark, tables_dir)
+    star = star_over_measures(spark, tables_dir, day=day)
     return serving.station_trend(star.fact, star.dim_date, star.dim_location, state, city, station, day)
 
 
@@ -236,7 +252,7 @@ def default_map_day(spark: SparkSession, tables_dir: str, state: str = DEFAULT_S
 def state_map_job(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE,
                   day: dt.date | None = None) -> DataFrame:
     day = day or default_map_day(spark, tables_dir, state)
-    star = star_over_measures(spark, tables_dir)
+    star = star_over_measures(spark, tables_dir, day=day)
     daily = rollups.city_day(rollups.city_hour(star.fact, star.dim_date, star.dim_location))
     return serving.state_map(daily, star.dim_location, state, day)
 
