@@ -332,3 +332,34 @@ def landed_files_to_city_day_job(spark: SparkSession, tables_dir: str, store_roo
     bronze = load_landed(store, read_input(spark, tables_dir, "landed_files"), "quarantine")
     daily = pipeline.full_rebuild(store, bronze)
     return daily.select(*pipeline.stored_columns("city_day"))
+
+
+# ---------------------------------------------------------------- serving from stored tables
+
+def stored_star(spark: SparkSession, store_root: str) -> pipeline.StarTables:
+    """The stored dimensions and fact of a rebuilt or incrementally kept store.
+
+    The fact keeps its ``measurement_date`` partition column, so a day filter
+    prunes the scan to that day's folder.
+    """
+    store = TableStore(spark, store_root)
+    return pipeline.StarTables(
+        dim_date=store.read("dim_date").select(*pipeline.stored_columns("dim_date")),
+        dim_location=store.read("dim_location").select(*pipeline.stored_columns("dim_location")),
+        fact=store.read("air_quality_fact"),
+    )
+
+
+def stored_station_trend(spark: SparkSession, store_root: str, state: str, city: str, station: str,
+                         day: dt.date) -> DataFrame:
+    """Station trend served from stored tables (day-pruned fact scan)."""
+    star = stored_star(spark, store_root)
+    return serving.station_trend(star.fact, star.dim_date, star.dim_location, state, city, station, day)
+
+
+def stored_state_map(spark: SparkSession, store_root: str, state: str, day: dt.date) -> DataFrame:
+    """State map served from the stored city-day table (day-pruned scan)."""
+    store = TableStore(spark, store_root)
+    daily = store.read("city_day").select(*pipeline.stored_columns("city_day"))
+    locations = store.read("dim_location").select(*pipeline.stored_columns("dim_location"))
+    return serving.state_map(daily, locations, state, day)
