@@ -363,3 +363,19 @@ def stored_state_map(spark: SparkSession, store_root: str, state: str, day: dt.d
     daily = store.read("city_day").select(*pipeline.stored_columns("city_day"))
     locations = store.read("dim_location").select(*pipeline.stored_columns("dim_location"))
     return serving.state_map(daily, locations, state, day)
+
+
+# ---------------------------------------------------------------- coverage analyses
+
+def station_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and day: snapshots sent, non-zero share of each pollutant, share with the gate met."""
+    from hazewatch.plans.coverage import station_coverage
+
+    return station_coverage(_stations(spark, tables_dir))
+
+
+def city_day_spread_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and day: the city index beside the largest station index and the published station count."""
+    from hazewatch.plans.coverage import city_day_spread
+
+    return city_day_spread(city_day_rollup_job(spark, tables_dir), _stations(spark, tables_dir))

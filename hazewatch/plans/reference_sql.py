@@ -283,3 +283,32 @@ BY_QUERY = {
     "state_map_all": STATE_MAP_ALL,
     "superseded_files": SUPERSEDED_FILES,
 }
+
+_NONZERO = ", ".join(f"sum(CASE WHEN coalesce({c}, 0) <> 0 THEN 1 ELSE 0 END) AS n_{c}" for c in _M)
+_SHARES = ", ".join(f"CAST(n_{c} AS DOUBLE) / snapshots AS {c.replace('_avg', '_share')}" for c in _M)
+
+STATION_COVERAGE = f"""
+SELECT measurement_date, country, state, city, station, latitude, longitude, snapshots, {_SHARES},
+  CAST(n_gated AS DOUBLE) / snapshots AS gated_share
+FROM (
+  SELECT CAST(index_record_ts AS DATE) AS measurement_date, country, state, city, station, latitude, longitude,
+    count(*) AS snapshots, {_NONZERO},
+    sum(CASE WHEN {_gate(_SELF)} >= 3 THEN 1 ELSE 0 END) AS n_gated
+  FROM station_measures
+  GROUP BY CAST(index_record_ts AS DATE), country, state, city, station, latitude, longitude
+) g"""
+
+CITY_DAY_SPREAD = f"""
+SELECT c.measurement_date, c.country, c.state, c.city, c.aqi AS city_aqi, c.prominent_pollutant,
+  s.max_station_aqi, CAST(coalesce(s.published_stations, 0) AS BIGINT) AS published_stations
+FROM ({CITY_DAY_ROLLUP}) c
+LEFT JOIN (
+  SELECT CAST(index_record_ts AS DATE) AS measurement_date, country, state, city,
+    max({_station_aqi(_SELF)}) AS max_station_aqi,
+    sum(CASE WHEN {_station_aqi(_SELF)} > 0 THEN 1 ELSE 0 END) AS published_stations
+  FROM station_measures GROUP BY CAST(index_record_ts AS DATE), country, state, city
+) s ON c.measurement_date IS NOT DISTINCT FROM s.measurement_date AND c.country IS NOT DISTINCT FROM s.country
+   AND c.state IS NOT DISTINCT FROM s.state AND c.city IS NOT DISTINCT FROM s.city"""
+
+BY_QUERY["station_coverage"] = STATION_COVERAGE
+BY_QUERY["city_day_spread"] = CITY_DAY_SPREAD
