@@ -95,6 +95,7 @@ def test_landing_matches_python(spark, folder, scratch):
 
 
 def test_glob_listing(spark):
+    # Made-up listing paths for the test.
     df = spark.createDataFrame(
         [("india/2024_02_01/a.json.gz", 1, dt.datetime(2024, 1, 1)), ("india/2024_02_01/b.json", 2, dt.datetime(2024, 1, 1)),
          ("india/2024_03_01/c.json.gz", 3, dt.datetime(2024, 1, 1)), ("india/x/2024_02_01/d.json.gz", 4, dt.datetime(2024, 1, 1))],
