@@ -88,7 +88,8 @@ def landing_file_stream(spark: SparkSession, root: str) -> DataFrame:
     import os
 
     base = os.path.abspath(root).rstrip("/") + "/"
-    df = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    df = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true").load(root)
     rel = F.regexp_replace(F.regexp_replace(F.col("path"), "^file:", ""), "^" + base.replace(".", "\\."), "")
     return df.select(rel.alias("path"), F.col("modificationTime").alias("modification_time"), "length", "content")
 
