@@ -27,6 +27,7 @@ from hazewatch.config import DEFAULT_SPEC, LOCATION_COLUMNS, TS, AirQualitySpec
 from hazewatch.functions.keys import location_key
 from hazewatch.operators import dimensional as dimn
 from hazewatch.operators import rollups
+from hazewatch.operators.joins import cut_lineage
 from hazewatch.plans import pipeline
 from hazewatch.plans.store import TableStore
 
@@ -60,8 +61,12 @@ class IncrementalFlow:
             return None
         return _on_dates(self.store.read(name), dates)
 
-    def _replace(self, name: str, df: DataFrame, dates: list[dt.date]) -> None:
-        self.store.replace_partitions(name, df, DAY, dates, may_empty=not self.inputs_only_grow)
+    def _replace(self, name: str, df: DataFrame, dates: list[dt.date], present: set | None = None) -> None:
+        self.store.replace_partitions(name, df, DAY, dates, may_empty=not self.inputs_only_grow, present=present)
+
+    @staticmethod
+    def _days(df: DataFrame) -> set:
+        return {r[0] for r in df.select(DAY).distinct().collect()}
 
     # ------------------------------------------------------------ bronze -> stations
     def refresh_clean(self, dates: list[dt.date], bronze_table: str = "bronze") -> None:
@@ -69,31 +74,36 @@ class IncrementalFlow:
         bronze = self._stored(bronze_table, dates)
         if bronze is None or not dates:
             return
-        readings = pipeline.clean_readings(bronze.where(F.col(TS).isNotNull()), self.spec)
-        self._replace("clean_readings", pipeline.with_day(readings, TS), dates)
-        stored = self._stored("clean_readings", dates).drop(DAY)
-        self.refresh_stations_from_readings(stored, dates)
+        readings = cut_lineage(pipeline.with_day(pipeline.clean_readings(bronze.where(F.col(TS).isNotNull()), self.spec), TS))
+        present = self._days(readings)
+        self._replace("clean_readings", readings, dates, present)
+        # Every reading forms a station row, so station rows exist on exactly the same days.
+        self.refresh_stations_from_readings(readings.drop(DAY), dates, present)
 
-    def refresh_stations_from_readings(self, readings: DataFrame, dates: list[dt.date]) -> None:
+    def refresh_stations_from_readings(self, readings: DataFrame, dates: list[dt.date], present: set | None = None) -> None:
         stations = pipeline.station_measures(readings, "text", self.spec)
-        self._replace("station_measures", pipeline.with_day(stations, TS), dates)
+        self._replace("station_measures", pipeline.with_day(stations, TS), dates, present)
 
     # ------------------------------------------------------------ stations -> star and rollups
     def refresh_star(self, dates: list[dt.date], stations_table: str = "station_measures") -> list[dt.date]:
         """Scored table, fact, dimensions and rollups for ``dates``; returns every date recomputed."""
         if not dates:
             return []
-        stations = self._stored(stations_table, dates)
-        stations = stations.select(TS, *LOCATION_COLUMNS, *self.spec.measure_columns)
-        self._replace("aqi_wide", pipeline.with_day(dimn.aqi_wide(stations, self.spec), TS), dates)
-        self._replace("air_quality_fact", dimn.air_quality_fact(stations, self.spec, with_date=True), dates)
-        self._replace("dim_date", pipeline.with_day(dimn.dim_date(stations, self.spec.dim_hour_base), "measurement_time"), dates)
+        stored = self._stored(stations_table, dates)
+        # Scored rows, fact rows, times and locations all exist on exactly the days station rows do.
+        present = None if self.inputs_only_grow else self._days(stored)
+        stations = stored.select(TS, *LOCATION_COLUMNS, *self.spec.measure_columns)
+        self._replace("aqi_wide", pipeline.with_day(dimn.aqi_wide(stations, self.spec), TS), dates, present)
+        self._replace("air_quality_fact", dimn.air_quality_fact(stations, self.spec, with_date=True), dates, present)
+        self._replace(
+            "dim_date", pipeline.with_day(dimn.dim_date(stations, self.spec.dim_hour_base), "measurement_time"), dates, present
+        )
         day_locations = stations.select(F.to_date(TS).alias(DAY), *LOCATION_COLUMNS).distinct()
-        self._replace("location_by_date", day_locations, dates)
+        self._replace("location_by_date", day_locations, dates, present)
         changed = self._refresh_dim_location()
         extra = self._dates_with_keys(changed)
         all_dates = sorted(set(dates) | set(extra))
-        self.refresh_rollups(all_dates)
+        self.refresh_rollups(all_dates, None if present is None else present | set(extra))
         return all_dates
 
     def _refresh_dim_location(self) -> list[str]:
@@ -115,16 +125,19 @@ class IncrementalFlow:
         rows = by_date.where(F.col("location_pk").isin(keys)).select(DAY).distinct().collect()
         return [r[DAY] for r in rows]
 
-    def refresh_rollups(self, dates: list[dt.date]) -> None:
-        """City-hour and city-day rows of ``dates`` over the stored fact and dimensions."""
+    def refresh_rollups(self, dates: list[dt.date], present: set | None = None) -> None:
+        """City-hour and city-day rows of ``dates`` over the stored fact and dimensions.
+
+        ``present``: the days among ``dates`` that have fact rows, when known.
+        """
         fact = self._stored("air_quality_fact", dates)
         times = self._stored("dim_date", dates).drop(DAY)
         locations = self.store.read("dim_location")
         hourly = rollups.city_hour(fact.drop(DAY), times, locations, self.spec)
-        self._replace("city_hour", pipeline.with_day(hourly, "measurement_time"), dates)
+        self._replace("city_hour", pipeline.with_day(hourly, "measurement_time"), dates, present)
         stored_hourly = self._stored("city_hour", dates).drop(DAY)
         daily = rollups.city_day(stored_hourly, self.spec)
-        self._replace("city_day", daily, dates)
+        self._replace("city_day", daily, dates, present)
 
     # ------------------------------------------------------------ results
     def table(self, name: str) -> DataFrame:
