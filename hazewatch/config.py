@@ -60,6 +60,10 @@ class AirQualitySpec:
     broadcast_max_rows: int = 1_000_000
     # Calendar hour of the date dimension is one-based in the stored table.
     dim_hour_base: int = 1
+    # City-hour means are fractional: the gate and the dominant pollutant look
+    # at them rounded to integers when True, unrounded when False. The index
+    # itself is always the unrounded mean.
+    round_hourly_gate: bool = True
     extra: dict = field(default_factory=dict)
 
     @property

@@ -43,7 +43,7 @@ def _score_hour(units: DataFrame, time_col: str, spec: AirQualitySpec) -> DataFr
     integers; the index is the largest unrounded mean.
     """
     means = {c: scaled_to_decimal(F.col(c), HOUR_SCALE) for c in spec.measure_columns}
-    rounded = {c: F.round(means[c], 0) for c in spec.measure_columns}
+    rounded = {c: F.round(means[c], 0) for c in spec.measure_columns} if spec.round_hourly_gate else means
     return units.select(
         time_col,
         *CITY_KEYS,

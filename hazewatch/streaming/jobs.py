@@ -126,12 +126,17 @@ def landing_stream(responses: DataFrame, initial_paths: DataFrame, store: TableS
 
 # ------------------------------------------------------------------ derived tables from new rows
 
-def bronze_refresh_handler(store: TableStore, spec: AirQualitySpec = DEFAULT_SPEC) -> Handler:
-    """Store new bronze rows, then refresh every derived table for the snapshot dates they touch."""
+def bronze_refresh_handler(store: TableStore, spec: AirQualitySpec = DEFAULT_SPEC, store_input: bool = True) -> Handler:
+    """Store new bronze rows, then refresh every derived table for the snapshot dates they touch.
+
+    ``store_input=False`` when the stream reads the store's own date-partitioned
+    bronze table, which already holds the rows.
+    """
     flow = IncrementalFlow(store, spec)
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        store.replace_batch("bronze", rows.withColumn(DAY, F.to_date(TS)), batch_id, DAY)
+        if store_input:
+            store.replace_batch("bronze", rows.withColumn(DAY, F.to_date(TS)), batch_id, DAY)
         dates = touched_dates(rows)
         flow.refresh_clean(dates)
         flow.refresh_star(dates)
