@@ -37,9 +37,14 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--store", required=True)
     refresh.add_argument("--checkpoint", required=True)
     refresh.add_argument("--once", action="store_true", help="process what is there, then stop")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"hazewatch-{args.command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"hazewatch-{args.command}")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .getOrCreate()
+    )
     if args.command == "land":
         listing = landing.scan_landing(spark, args.landing).select("path") if os.path.isdir(args.landing) else None
         existing = listing if listing is not None else spark.createDataFrame([], "path string")
