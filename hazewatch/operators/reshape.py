@@ -112,24 +112,58 @@ def pivot_measures(
     ``mode='numeric'`` picks the greatest numeric reading. Missing or
     non-numeric choices give 0. Group keys compare exactly, NULL equal.
     """
-    pid = F.lower(F.col("pollutant_id"))
-    aggs = []
-    for m in spec.measures:
-        hit = pid == F.lit(m.pollutant_id)
-        if mode == "text":
-            aggs.append(F.max(F.when(hit, F.col("pollutant_avg"))).alias(m.column))
-        elif mode == "numeric":
-            aggs.append(F.max(F.when(hit, parse_reading(F.col("pollutant_avg")))).alias(m.column))
-        else:
-            raise ValueError(f"unknown pivot mode {mode!r}")
-    grouped = readings.groupBy(*keys).agg(*aggs)
-    value = parse_reading if mode == "text" else (lambda c: c)
+    if mode == "text":
+        grouped = text_maxima(readings, spec, keys)
+        value = parse_reading
+    elif mode == "numeric":
+        pid = F.lower(F.col("pollutant_id"))
+        aggs = [
+            F.max(F.when(pid == F.lit(m.pollutant_id), parse_reading(F.col("pollutant_avg")))).alias(m.column)
+            for m in spec.measures
+        ]
+        grouped = readings.groupBy(*keys).agg(*aggs)
+
+        def value(c):
+            return c
+
+    else:
+        raise ValueError(f"unknown pivot mode {mode!r}")
     return grouped.select(
         *[F.col(k) for k in keys],
         *[round_number(value(F.col(m.column))).alias(m.column) for m in spec.measures],
     )
 
 
+def text_maxima(
+    readings: DataFrame,
+    spec: AirQualitySpec = DEFAULT_SPEC,
+    keys: tuple[str, ...] = STATION_KEYS,
+) -> DataFrame:
+    """Greatest reading text per group and measure, before rounding.
+
+    A maximum is mergeable: the maxima of two sets of readings, grouped
+    again with ``merge_text_maxima``, equal the maxima of their union. An
+    incremental job keeps these rows as its state.
+    """
+    pid = F.lower(F.col("pollutant_id"))
+    aggs = [F.max(F.when(pid == F.lit(m.pollutant_id), F.col("pollutant_avg"))).alias(m.column) for m in spec.measures]
+    return readings.groupBy(*keys).agg(*aggs)
+
+
+def merge_text_maxima(maxima: DataFrame, spec: AirQualitySpec = DEFAULT_SPEC,
+                      keys: tuple[str, ...] = STATION_KEYS) -> DataFrame:
+    """Combine rows of ``text_maxima`` that share a group."""
+    return maxima.groupBy(*keys).agg(*[F.max(c).alias(c) for c in spec.measure_columns])
+
+
+def station_rows_from_maxima(maxima: DataFrame, spec: AirQualitySpec = DEFAULT_SPEC) -> DataFrame:
+    """Station measures from per-group text maxima: round, then ``_`` to space in ``state``."""
+    rounded = maxima.select(
+        *STATION_KEYS, *[round_number(parse_reading(F.col(c))).alias(c) for c in spec.measure_columns]
+    )
+    return normalize_label(rounded).select(TS, *LOCATION_COLUMNS, *spec.measure_columns)
+
+
 def normalize_label(df: DataFrame, column: str = "state", old: str = "_", new: str = " ") -> DataFrame:
     """Replace every ``old`` with ``new`` in a label column (after grouping, so spellings stay apart)."""
     return df.withColumn(column, F.replace(F.col(column), F.lit(old), F.lit(new)))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazewatch.config import DEFAULT_SPEC, TS, AirQualitySpec
+from hazewatch.operators import reshape
 from hazewatch.operators.joins import cut_lineage
 from hazewatch.plans.store import TableStore
 from hazewatch.sources import bronze as bronze_src
@@ -145,15 +146,28 @@ def bronze_refresh_handler(store: TableStore, spec: AirQualitySpec = DEFAULT_SPE
 
 
 def reading_refresh_handler(store: TableStore, spec: AirQualitySpec = DEFAULT_SPEC) -> Handler:
-    """Store new long readings, then recompute the station rows of the dates they touch."""
-    flow = IncrementalFlow(store, spec, inputs_only_grow=True)
+    """Merge new long readings into the per-group text maxima, then rewrite the touched days' station rows.
+
+    The state table ``station_text_max`` holds one row per station snapshot
+    with the greatest reading text of each measure; merging a batch is a
+    regrouping with ``max``, so a replayed batch changes nothing and a late
+    reading updates its group in place.
+    """
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        store.replace_batch("readings_input", rows.withColumn(DAY, F.to_date(TS)), batch_id, DAY)
         dates = touched_dates(rows)
-        if dates:
-            readings = store.read("readings_input").where(F.col(DAY).isin(dates))
-            flow.refresh_stations_from_readings(readings, dates)
+        if not dates:
+            return
+        new = reshape.text_maxima(rows, spec)
+        old = store.read_or_none("station_text_max")
+        if old is not None:
+            old = old.where(F.col(DAY).isin(dates)).drop(DAY)
+            new = new.unionByName(old)
+        # Materialised before it replaces the partitions it was read from.
+        merged = cut_lineage(reshape.merge_text_maxima(new, spec).withColumn(DAY, F.to_date(TS)))
+        store.replace_partitions("station_text_max", merged, DAY, dates, may_empty=False)
+        stations = reshape.station_rows_from_maxima(merged.drop(DAY), spec)
+        store.replace_partitions("station_measures", stations.withColumn(DAY, F.to_date(TS)), DAY, dates, may_empty=False)
 
     return handle
 

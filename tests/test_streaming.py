@@ -120,3 +120,33 @@ def test_fact_keys_resolve_and_index_law(spark):
     for m in measures:
         is_measure = is_measure | (F.col("aqi") == m)
     assert fact.where(~((F.col("aqi") == 0) | is_measure)).count() == 0
+
+
+READING_SCHEMA = (
+    "index_record_ts timestamp_ntz, country string, state string, city string, station string, "
+    "latitude decimal(12,7), longitude decimal(12,7), pollutant_id string, pollutant_max string, "
+    "pollutant_min string, pollutant_avg string"
+)
+
+
+def _reading(day, hour, station, pid, avg, state="Uttar_Pradesh"):
+    return (dt.datetime(2024, 3, day, hour), "India", state, "Agra", station, Decimal("27.1"), Decimal("78.0"), pid, None, None, avg)
+
+
+def test_reading_stream_merges_late_and_replayed_rows(spark, scratch):
+    first = spark.createDataFrame(
+        [_reading(1, 10, "X", "PM2.5", "100"), _reading(1, 10, "X", "NO2", "5"), _reading(2, 3, "X", "CO", "7")], READING_SCHEMA
+    )
+    # Late rows for the day-1 snapshot: '9' beats '100' as text, 'NA' beats digits, and a new spelling of the state.
+    late = spark.createDataFrame(
+        [_reading(1, 10, "X", "PM2.5", "9"), _reading(1, 10, "X", "no2", "NA"), _reading(1, 10, "X", "SO2", " 4 ", state="Uttar Pradesh")],
+        READING_SCHEMA,
+    )
+    store = TableStore(spark, scratch)
+    handle = stream_jobs.reading_refresh_handler(store)
+    handle(first, 0)
+    handle(late, 1)
+    handle(late, 1)  # replay
+    got = IncrementalFlow(store).table("station_measures")
+    assert _rows(got) == _rows(pipeline.station_measures(first.unionByName(late)))
+    assert got.count() == 3
