@@ -43,6 +43,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = (
         SparkSession.builder.appName(f"hazewatch-{args.command}")
         .config("spark.ui.enabled", "true" if args.ui else "false")
+        # Each row handed to the document splitter is a whole file, so keep Arrow batches small.
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
         .getOrCreate()
     )
     if args.command == "land":
