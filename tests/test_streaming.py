@@ -150,3 +150,49 @@ def test_reading_stream_merges_late_and_replayed_rows(spark, scratch):
     got = IncrementalFlow(store).table("station_measures")
     assert _rows(got) == _rows(pipeline.station_measures(first.unionByName(late)))
     assert got.count() == 3
+
+
+def test_any_batch_split_gives_the_batch_result(spark, scratch):
+    import os
+
+    from conftest import data_dir
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    stations = spark.read.parquet(os.path.join(data_dir(), "sf0.001", "station_measures.parquet"))
+    stations = stations.withColumn("_k", F.xxhash64(*stations.columns)).cache()
+    expected = _rows(_batch_city_day(stations.drop("_k")))
+    runs = iter(range(100))
+
+    @settings(max_examples=2, deadline=None)
+    @given(st.integers(min_value=2, max_value=4), st.integers(min_value=0, max_value=10**6))
+    def check(parts, seed):
+        store = TableStore(spark, f"{scratch}/split-{next(runs)}")
+        handle = stream_jobs.station_refresh_handler(store)
+        bucket = F.pmod(F.col("_k") + F.lit(seed), F.lit(parts))
+        for i in range(parts):
+            handle(stations.where(bucket == i).drop("_k"), i)
+        assert _rows(IncrementalFlow(store).table("city_day")) == expected
+
+    check()
+
+
+def test_replayed_landing_batch_lands_nothing_twice(spark, scratch):
+    import os
+
+    from conftest import data_dir
+
+    from hazewatch.sources import landing
+
+    responses = spark.read.parquet(os.path.join(data_dir(), "odd", "feed_responses.parquet"))
+    store = TableStore(spark, scratch + "/store")
+    store.write("landing_initial", spark.createDataFrame([], "path string"))
+    root = scratch + "/landing"
+    handle = stream_jobs.landing_handler(store, root)
+    handle(responses, 0)
+    first = _rows(store.read("landing_status").select(*landing.STATUS_COLUMNS))
+    files = {p: os.path.getmtime(os.path.join(d, p)) for d, _, fs in os.walk(root) for p in fs}
+    handle(responses, 0)  # replay of the same batch
+    assert _rows(store.read("landing_status").select(*landing.STATUS_COLUMNS)) == first
+    assert {p: os.path.getmtime(os.path.join(d, p)) for d, _, fs in os.walk(root) for p in fs} == files
+    assert sum(1 for r in first if r[1] == "landed") == len(files)
