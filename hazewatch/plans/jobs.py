@@ -129,10 +129,11 @@ def location_key_collisions_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def on_day(df: DataFrame, day: dt.date, time_col: str = TS) -> DataFrame:
     """Rows whose time falls on ``day``, as a range predicate the Parquet scan can push down."""
-    start = dt.datetime.combine(day, dt.time())
+    # String bounds parse as zone-free timestamps; no session or process time zone applies.
+    start = f"{day.isoformat()} 00:00:00"
+    end = f"{(day + dt.timedelta(days=1)).isoformat()} 00:00:00"
     return df.where(
-        (F.col(time_col) >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col(time_col) < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
+        (F.col(time_col) >= F.lit(start).cast("timestamp_ntz")) & (F.col(time_col) < F.lit(end).cast("timestamp_ntz"))
     )
 
 
