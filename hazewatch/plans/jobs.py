@@ -340,12 +340,12 @@ def landed_files_to_city_day_job(spark: SparkSession, tables_dir: str, store_roo
 def stored_star(spark: SparkSession, store_root: str) -> pipeline.StarTables:
     """The stored dimensions and fact of a rebuilt or incrementally kept store.
 
-    The fact keeps its ``measurement_date`` partition column, so a day filter
-    prunes the scan to that day's folder.
+    The fact and the time dimension keep their ``measurement_date`` partition
+    column, so a day filter prunes their scans to that day's folder.
     """
     store = TableStore(spark, store_root)
     return pipeline.StarTables(
-        dim_date=store.read("dim_date").select(*pipeline.stored_columns("dim_date")),
+        dim_date=store.read("dim_date"),
         dim_location=store.read("dim_location").select(*pipeline.stored_columns("dim_location")),
         fact=store.read("air_quality_fact"),
     )

@@ -102,6 +102,8 @@ def station_trend(
     loc = locations.where(
         (F.col("state") == F.lit(state)) & (F.col("city") == F.lit(city)) & (F.col("station") == F.lit(station))
     )
+    if "measurement_date" in dates.columns:
+        dates = dates.where(F.col("measurement_date") == day_lit)
     dts = dates.where(F.to_date("measurement_time") == day_lit)
     if "measurement_date" in fact.columns:
         fact = fact.where(F.col("measurement_date") == day_lit)

@@ -38,6 +38,6 @@ def test_stored_serving_prunes_partitions(spark, scratch):
     jobs.full_rebuild_job(spark, tables, store_root=scratch).collect()
     day = dt.date(2024, 2, 1)
     trend = jobs.stored_station_trend(spark, scratch, "Vindhara Pradesh", "Navgarh", "x", day)
-    assert "PartitionFilters: [isnotnull(measurement_date" in _plan(trend)
+    assert _plan(trend).count("PartitionFilters: [isnotnull(measurement_date") == 2
     state_map = jobs.stored_state_map(spark, scratch, "Vindhara Pradesh", day)
     assert "PartitionFilters: [isnotnull(measurement_date" in _plan(state_map)
