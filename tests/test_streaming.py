@@ -196,3 +196,34 @@ def test_replayed_landing_batch_lands_nothing_twice(spark, scratch):
     assert _rows(store.read("landing_status").select(*landing.STATUS_COLUMNS)) == first
     assert {p: os.path.getmtime(os.path.join(d, p)) for d, _, fs in os.walk(root) for p in fs} == files
     assert sum(1 for r in first if r[1] == "landed") == len(files)
+
+
+def test_bronze_refresh_in_any_order_equals_full_rebuild(spark, scratch):
+    import os
+
+    from conftest import data_dir
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    bronze = spark.read.parquet(os.path.join(data_dir(), "sf0.001", "bronze_snapshots.parquet")).cache()
+    ids = sorted(r.id for r in bronze.select("id").collect())
+    readings = pipeline.clean_readings(bronze)
+    expected_readings = _rows(readings)
+    expected_days = _rows(_batch_city_day(pipeline.station_measures(readings)))
+    runs = iter(range(100))
+
+    @settings(max_examples=2, deadline=None)
+    @given(st.permutations(ids), st.integers(min_value=2, max_value=3))
+    def check(order, parts):
+        store = TableStore(spark, f"{scratch}/order-{next(runs)}")
+        handle = stream_jobs.bronze_refresh_handler(store)
+        size = -(-len(order) // parts)
+        for i in range(parts):
+            chunk = order[i * size:(i + 1) * size]
+            if chunk:
+                handle(bronze.where(F.col("id").isin(chunk)), i)
+        flow = IncrementalFlow(store)
+        assert _rows(flow.table("clean_readings")) == expected_readings
+        assert _rows(flow.table("city_day")) == expected_days
+
+    check()
