@@ -283,10 +283,6 @@ def _required_store(spark: SparkSession, store_root: str | None) -> TableStore:
     return TableStore(spark, root)
 
 
-def _local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def landing_list_job(spark: SparkSession, tables_dir: str, pattern: str = "**") -> DataFrame:
     """Files of the landing area whose relative path matches a glob (default: every file)."""
     from hazewatch.sources.landing import list_files
@@ -301,7 +297,7 @@ def landing_ingest_job(spark: SparkSession, tables_dir: str, landing_root: str |
     root = landing_root or os.path.join(_required_store(spark, None).root, "landing")
     responses = read_input(spark, tables_dir, "feed_responses")
     landed = read_input(spark, tables_dir, "landed_files").select("path")
-    return land_responses(responses, landed, _local_path(root))
+    return land_responses(responses, landed, root)
 
 
 def bronze_load_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

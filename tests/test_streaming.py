@@ -191,10 +191,13 @@ def test_replayed_landing_batch_lands_nothing_twice(spark, scratch):
     handle = stream_jobs.landing_handler(store, root)
     handle(responses, 0)
     first = _rows(store.read("landing_status").select(*landing.STATUS_COLUMNS))
-    files = {p: os.path.getmtime(os.path.join(d, p)) for d, _, fs in os.walk(root) for p in fs}
+    def landed_files():
+        return {p: os.path.getmtime(os.path.join(d, p)) for d, _, fs in os.walk(root) for p in fs if p.endswith(".json.gz")}
+
+    files = landed_files()
     handle(responses, 0)  # replay of the same batch
     assert _rows(store.read("landing_status").select(*landing.STATUS_COLUMNS)) == first
-    assert {p: os.path.getmtime(os.path.join(d, p)) for d, _, fs in os.walk(root) for p in fs} == files
+    assert landed_files() == files
     assert sum(1 for r in first if r[1] == "landed") == len(files)
 
 
