@@ -178,6 +178,7 @@ def station_refresh_handler(store: TableStore, spec: AirQualitySpec = DEFAULT_SP
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         store.replace_batch("station_input", rows.withColumn(DAY, F.to_date(TS)), batch_id, DAY)
-        flow.refresh_star(touched_dates(rows), "station_input")
+        flow.append_rows(rows, batch_id)
+        flow.refresh_star(touched_dates(rows), "station_input", rows_appended=True)
 
     return handle

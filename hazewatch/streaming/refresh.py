@@ -85,16 +85,34 @@ class IncrementalFlow:
         self._replace("station_measures", pipeline.with_day(stations, TS), dates, present)
 
     # ------------------------------------------------------------ stations -> star and rollups
-    def refresh_star(self, dates: list[dt.date], stations_table: str = "station_measures") -> list[dt.date]:
-        """Scored table, fact, dimensions and rollups for ``dates``; returns every date recomputed."""
+    def append_rows(self, new_stations: DataFrame, batch_id: int) -> None:
+        """Scored and fact rows of new station rows, stored under the batch id.
+
+        Both are per-row functions of a station row, so when inputs only grow a
+        batch adds its own rows instead of rewriting the days it touches; a
+        replayed batch replaces its earlier attempt.
+        """
+        stations = new_stations.select(TS, *LOCATION_COLUMNS, *self.spec.measure_columns)
+        self.store.replace_batch("aqi_wide", pipeline.with_day(dimn.aqi_wide(stations, self.spec), TS), batch_id, DAY)
+        self.store.replace_batch("air_quality_fact", dimn.air_quality_fact(stations, self.spec, with_date=True), batch_id, DAY)
+
+    def refresh_star(self, dates: list[dt.date], stations_table: str = "station_measures",
+                     rows_appended: bool = False) -> list[dt.date]:
+        """Scored table, fact, dimensions and rollups for ``dates``; returns every date recomputed.
+
+        ``rows_appended``: the scored and fact rows of the new station rows were
+        already stored with ``append_rows``, so only dimensions and rollups are
+        recomputed for the touched days.
+        """
         if not dates:
             return []
         stored = self._stored(stations_table, dates)
         # Scored rows, fact rows, times and locations all exist on exactly the days station rows do.
         present = None if self.inputs_only_grow else self._days(stored)
         stations = stored.select(TS, *LOCATION_COLUMNS, *self.spec.measure_columns)
-        self._replace("aqi_wide", pipeline.with_day(dimn.aqi_wide(stations, self.spec), TS), dates, present)
-        self._replace("air_quality_fact", dimn.air_quality_fact(stations, self.spec, with_date=True), dates, present)
+        if not rows_appended:
+            self._replace("aqi_wide", pipeline.with_day(dimn.aqi_wide(stations, self.spec), TS), dates, present)
+            self._replace("air_quality_fact", dimn.air_quality_fact(stations, self.spec, with_date=True), dates, present)
         self._replace(
             "dim_date", pipeline.with_day(dimn.dim_date(stations, self.spec.dim_hour_base), "measurement_time"), dates, present
         )
@@ -130,10 +148,10 @@ class IncrementalFlow:
 
         ``present``: the days among ``dates`` that have fact rows, when known.
         """
-        fact = self._stored("air_quality_fact", dates)
+        fact = self._stored("air_quality_fact", dates).select(*dimn.fact_columns(self.spec))
         times = self._stored("dim_date", dates).drop(DAY)
         locations = self.store.read("dim_location")
-        hourly = rollups.city_hour(fact.drop(DAY), times, locations, self.spec)
+        hourly = rollups.city_hour(fact, times, locations, self.spec)
         self._replace("city_hour", pipeline.with_day(hourly, "measurement_time"), dates, present)
         stored_hourly = self._stored("city_hour", dates).drop(DAY)
         daily = rollups.city_day(stored_hourly, self.spec)
