@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: reshaping, star schema, rollups and joins."""

@@ -1,0 +1 @@
+"""Composed jobs: full rebuild, serving queries, analyses and the table store."""

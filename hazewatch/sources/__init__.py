@@ -1,0 +1 @@
+"""Sources and sinks: the landing area and bronze loading."""

@@ -1,0 +1 @@
+"""Incremental jobs over Structured Streaming and the touched-date refresh they share."""
