@@ -199,9 +199,11 @@ def repeated_places(docs: DataFrame, length: int = 200) -> DataFrame:
        the common prefixes. These tell which windows repeat, to the byte.
     """
     sampled = stored(_sampled(docs, length), "suffixes")
-    groups = sampled.groupBy("core").agg(
-        F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high")).where("n > 1")
-    again = stored(sampled.join(groups, "core").select(*sampled.columns, (F.col("low") != F.col("high")).alias("mixed")), "repeated")
+    # stored, so that the joins below meet plain rows on both sides and Spark can split a very frequent core
+    groups = stored(
+        sampled.groupBy("core").agg(F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
+        .where("n > 1").select("core", (F.col("low") != F.col("high")).alias("mixed")), "cores")
+    again = stored(sampled.join(groups, "core").select(*sampled.columns, "mixed"), "repeated")
     kinds = stored(
         again.where("mixed").groupBy("core", "context")
         .agg(F.count("*").alias("n"), F.min(F.struct("doc", "first", "last", "start")).alias("one")), "kinds")
