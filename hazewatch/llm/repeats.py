@@ -127,7 +127,7 @@ def _runs(docs: DataFrame, wanted: DataFrame, length: int, parts: int) -> DataFr
                 [pa.array([part], pa.int32()), *(pa.array([one], pa.binary()) for one in (shared, rest, tails, b"".join(before), numbers))],
                 names=["part", "shared", "rest", "tails", "before", "numbers"])
 
-    places = wanted.groupBy("doc").agg(F.collect_set(F.struct("core", "first", "last", "start")).alias("places"))
+    places = stored(wanted.groupBy("doc").agg(F.collect_set(F.struct("core", "first", "last", "start")).alias("places")), "wanted")
     return docs.select("doc", "text").join(places, "doc").select("doc", "text", "places").mapInArrow(
         code, "part int, shared binary, rest binary, tails binary, before binary, numbers binary")
 
@@ -227,8 +227,10 @@ def cut_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> DataF
     """
     keyed = docs.withColumn("_text_key", F.xxhash64(F.lit(length), F.col(text)))
     places = repeated_places(keyed.select(F.col("_text_key").alias("doc"), F.col(text).alias("text")), length)
-    found = places.groupBy(F.col("doc").alias("_text_key")).agg(
-        F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_places"))
+    # stored, so that Spark can split the copies of a very frequent text in the join
+    found = stored(
+        places.groupBy(F.col("doc").alias("_text_key")).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_places")),
+        "places")
 
     @F.pandas_udf("n_bytes long, n_removed long, spans array<struct<begin: long, end: long>>, kept binary")
     def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:

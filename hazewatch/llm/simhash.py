@@ -135,6 +135,7 @@ def near_copy_groups(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     distinct = prints.select("print").distinct()
     joined = connected_components(fingerprint_links(distinct, max_bits), "a", "b")
     groups = distinct.join(joined, F.col("print") == F.col("node"), "left").select("print", F.coalesce("component", "print").alias("group"))
+    groups = stored(groups, "groups")  # plain rows on both sides of the join, so that Spark can split a large group
     return prints.drop("group").join(groups, "print")
 
 
@@ -146,7 +147,8 @@ def near_copies(prints: DataFrame, max_bits: int = 4, doc_id: str = "doc_id") ->
     those has a NULL id.
     """
     grouped = near_copy_groups(prints.drop("component_id"), max_bits)
-    return grouped.join(grouped.groupBy("group").agg(F.min(doc_id).alias("component_id")), "group").drop("group")
+    least = stored(grouped.groupBy("group").agg(F.min(doc_id).alias("component_id")), "least")
+    return grouped.join(least, "group").drop("group")
 
 
 def drop_near_copies(docs: DataFrame, n_words: int = 4, max_bits: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -201,7 +201,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.93, vec_id: str = "vec
     counts = found.where("b < 0").groupBy(F.col("a").alias("_row")).agg(F.sum("n").alias("n_links"))
     groups = connected_components(found.where("b >= 0"), "a", "b").withColumnRenamed("node", "_row")
     ids = rows.select("_row", F.col(vec_id).cast("long").alias("id")).join(groups, "_row")
-    least = ids.groupBy("component").agg(F.min("id").alias("least"))
+    least = stored(ids.groupBy("component").agg(F.min("id").alias("least")), "least")
     reached = ids.join(least, "component").select("_row", "least")
     return (
         rows.join(counts, "_row", "left").join(reached, "_row", "left")
