@@ -22,6 +22,9 @@ LABELLED_ROWS = 10_000
 #: Part of the trusted documents that the threshold keeps at least.
 KEEP = 0.998
 
+#: Characters that are hashed at a time.
+AT_A_TIME = 1 << 20
+
 _SPACE = " \t\n\r\x0b\x0c"
 _SYMBOLS = "#*$%&|<>"
 
@@ -74,11 +77,27 @@ def gram_buckets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return buckets, np.stack([starts, np.maximum(ends - GRAM + 1, starts)], 1) if len(ends) else np.empty((0, 2), np.int64)
 
 
+def few_at_a_time(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """The texts in turn, in lists of at most AT_A_TIME characters or of one longer text; keeps hashing within a task's memory."""
+    part, size = [], 0
+    for text in texts:
+        if part and size + len(text or "") > AT_A_TIME:
+            yield part
+            part, size = [], 0
+        part.append(text)
+        size += len(text or "")
+    if part:
+        yield part
+
+
 def mean_scores(texts: list[str | None], ratio: np.ndarray) -> np.ndarray:
     """Mean log-likelihood ratio per n-gram of each text; 0 for a text without n-grams."""
-    buckets, spans = gram_buckets(texts)
-    total = np.concatenate([[0.0], np.cumsum(ratio[buckets])])
-    return (total[spans[:, 1]] - total[spans[:, 0]]) / np.maximum(spans[:, 1] - spans[:, 0], 1)
+    means = [np.zeros(0)]
+    for part in few_at_a_time(texts):
+        buckets, spans = gram_buckets(part)
+        total = np.concatenate([[0.0], np.cumsum(ratio[buckets])])
+        means.append((total[spans[:, 1]] - total[spans[:, 0]]) / np.maximum(spans[:, 1] - spans[:, 0], 1))
+    return np.concatenate(means)
 
 
 def _gram_counts(docs: DataFrame, text: str) -> np.ndarray:
@@ -87,12 +106,13 @@ def _gram_counts(docs: DataFrame, text: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            buckets, spans = gram_buckets(texts)
-            within = np.zeros(len(buckets) + 1, np.int64)
-            np.add.at(within, spans[:, 0], 1)
-            np.add.at(within, spans[:, 1], -1)
-            counts += np.bincount(buckets[np.cumsum(within[:-1]) > 0], minlength=BUCKETS)
+            for texts in few_at_a_time(batch.column(0).to_pylist()):
+                buckets, spans = gram_buckets(texts)
+                within = np.zeros(len(buckets) + 1, np.int8)
+                begin, end = spans[spans[:, 0] < spans[:, 1]].T
+                np.add.at(within, begin, 1)
+                np.add.at(within, end, -1)
+                counts += np.bincount(buckets[np.cumsum(within[:-1], dtype=np.int8) > 0], minlength=BUCKETS)
         some = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"bucket": some, "n": counts[some]})
 
