@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazewatch.llm.tables import stored
+
 #: Runs of characters other than space, tab, newline, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -91,6 +93,7 @@ def mix_plan(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: float
     )
     plan = rated.join(cut, F.col("source").eqNullSafe(F.col("cut_source")), "left").select(
         F.col("source").alias("plan_source"), "source_size", "target", "whole_copies", F.coalesce("below", F.lit(0.0)).alias("below"))
+    plan = stored(plan, "mix")  # one row per source, of known size: small enough to broadcast, texts stay where they are
     return (
         docs.join(plan, docs[source].eqNullSafe(F.col("plan_source")), "left")
         .withColumn("copies", (F.col("whole_copies") + (F.col("draw") < F.col("below")).cast("long")).cast("long"))
