@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 READING_TYPE = "decimal(38,18)"
 
 # Day-first snapshot time with two-digit day and month, as the feed sends it.
-SNAPSHOT_TIME_PATTERN = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
+SNAPSHOT_TIME_PATTERN = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def parse_reading(text: Column) -> Column:

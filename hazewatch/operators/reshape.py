@@ -76,10 +76,16 @@ def flatten_records(documents: DataFrame, payload: str = "json_data") -> DataFra
     )
 
     def text(field: str):
-        return F.try_variant_get(F.col("rec"), f"$.{field}", "string")
+        value = F.try_variant_get(F.col("rec"), f"$.{field}", "string")
+        # numbers with an exponent render as 1.0E-7; only those, not strings of that form, are spelled out
+        kind = F.schema_of_variant(F.try_variant_get(F.col("rec"), f"$.{field}", "variant"))
+        plain = F.regexp_replace(value.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+        return F.when(value.rlike(r"^-?[0-9.]+E-?[0-9]+$") & (kind != "STRING"), F.coalesce(plain, value)).otherwise(value)
 
     def number(field: str):
-        return F.try_variant_get(F.col("rec"), f"$.{field}", "decimal(12,7)")
+        value = F.try_variant_get(F.col("rec"), f"$.{field}", "decimal(12,7)")
+        boolean = F.try_variant_get(F.col("rec"), f"$.{field}", "string").isin("true", "false")
+        return F.when(~boolean, value)
 
     return exploded.select(
         TS,

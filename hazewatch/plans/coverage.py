@@ -5,7 +5,7 @@
   the coverage gate was met (the index could be published). Shows which
   stations keep their index at 0 for lack of data rather than clean air.
 * ``city_day_spread``: per city and day, the city index beside the largest
-  station index and the number of published station indexes, since a city's
+  station index and the number of stations with a published index, since a city's
   index is a mean of means and can sit well below its worst station.
 
 Both are single aggregations with map-side partial aggregation.
@@ -52,7 +52,7 @@ def city_day_spread(city_days: DataFrame, stations: DataFrame, spec: AirQualityS
     """City-day index beside the largest station index of that city and day."""
     per_city = stations.groupBy(F.to_date(TS).alias("measurement_date"), "country", "state", "city").agg(
         F.max(station_index(spec=spec)).alias("max_station_aqi"),
-        F.sum(F.when(station_index(spec=spec) > 0, 1).otherwise(0)).alias("published_stations"),
+        F.count_distinct(F.when(station_index(spec=spec) > 0, F.struct(*LOCATION_COLUMNS))).alias("published_stations"),
     )
     per_city = bounded_broadcast(per_city, spec.broadcast_max_rows).select(
         *[F.col(k).alias(f"_{k}") for k in CITY_DAY_KEYS], "max_station_aqi", "published_stations"

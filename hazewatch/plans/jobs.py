@@ -3,10 +3,9 @@
 Each job takes a Spark session and the folder holding the input Parquet
 tables (``aqi_readings``, ``station_measures``, ``bronze_snapshots``,
 ``landed_files``, ``feed_responses``) and returns a DataFrame. Jobs that
-build one derived table also take ``store_root``: given it (or the session
-setting ``spark.hazewatch.storeRoot``) they write the table there and return
-what was stored. Loads, landing and the full rebuild always store their
-tables (default: a folder under the session's checkpoint directory).
+build a table store it and return what was stored. They write under
+``store_root``, or the session setting ``spark.hazewatch.storeRoot``, or else
+a fresh folder under the session's checkpoint directory.
 """
 
 from __future__ import annotations
@@ -53,17 +52,19 @@ def default_store_root(spark: SparkSession) -> str | None:
     return None
 
 
-def _maybe_store(spark: SparkSession, store_root: str | None, name: str, df: DataFrame,
-                 partition_time: str | None = None) -> DataFrame:
-    """Store ``df`` as table ``name`` when a store is given or configured; otherwise return it as is."""
-    store_root = store_root or configured_store_root(spark)
-    if store_root is None:
-        return df
-    store = TableStore(spark, store_root)
-    cols = df.columns
+def _required_store(spark: SparkSession, store_root: str | None) -> TableStore:
+    root = store_root or default_store_root(spark)
+    if root is None:
+        raise ValueError(f"no store root: pass store_root, set {STORE_ROOT_CONF} or a checkpoint directory")
+    return TableStore(spark, root)
+
+
+def _store(spark: SparkSession, store_root: str | None, name: str, df: DataFrame, partition_time: str | None = None) -> DataFrame:
+    """Write ``df`` as table ``name`` and return what was stored."""
+    store = _required_store(spark, store_root)
     if partition_time is None:
-        return store.write(name, df).select(*cols)
-    return store.write(name, pipeline.with_day(df, partition_time), (pipeline.DATE_PART,)).select(*cols)
+        return store.write(name, df).select(*df.columns)
+    return store.write(name, pipeline.with_day(df, partition_time), (pipeline.DATE_PART,)).select(*df.columns)
 
 
 # ---------------------------------------------------------------- clean layer
@@ -71,7 +72,7 @@ def _maybe_store(spark: SparkSession, store_root: str | None, name: str, df: Dat
 def clean_readings_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Newest file per snapshot of the bronze table, flattened into typed readings."""
     bronze = read_input(spark, tables_dir, "bronze_snapshots")
-    return _maybe_store(spark, store_root, "clean_readings", pipeline.clean_readings(bronze), TS)
+    return _store(spark, store_root, "clean_readings", pipeline.clean_readings(bronze), TS)
 
 
 def superseded_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def superseded_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_measures_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Wide station measures pivoted from the long readings (text-maximum choice)."""
     stations = pipeline.station_measures(read_input(spark, tables_dir, "aqi_readings"), "text")
-    return _maybe_store(spark, store_root, "station_measures", stations, TS)
+    return _store(spark, store_root, "station_measures", stations, TS)
 
 
 def station_measures_numeric_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,26 +99,23 @@ def _stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aqi_wide_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Scored wide table over the station measures."""
-    return _maybe_store(spark, store_root, "aqi_wide", dimn.aqi_wide(_stations(spark, tables_dir)), TS)
+    return _store(spark, store_root, "aqi_wide", dimn.aqi_wide(_stations(spark, tables_dir)), TS)
 
 
 def dim_date_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Time dimension over the station measures."""
-    return _maybe_store(spark, store_root, "dim_date", dimn.dim_date(_stations(spark, tables_dir)))
+    return _store(spark, store_root, "dim_date", dimn.dim_date(_stations(spark, tables_dir)))
 
 
 def dim_location_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Location dimension over the station measures."""
-    return _maybe_store(spark, store_root, "dim_location", dimn.dim_location(_stations(spark, tables_dir)))
+    return _store(spark, store_root, "dim_location", dimn.dim_location(_stations(spark, tables_dir)))
 
 
 def air_quality_fact_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Fact table over the station measures (stored partitioned by day)."""
     stations = _stations(spark, tables_dir)
-    store_root = store_root or configured_store_root(spark)
-    if store_root is None:
-        return dimn.air_quality_fact(stations)
-    store = TableStore(spark, store_root)
+    store = _required_store(spark, store_root)
     stored = store.write("air_quality_fact", dimn.air_quality_fact(stations, with_date=True), (pipeline.DATE_PART,))
     return stored.select(*dimn.fact_columns())
 
@@ -156,22 +154,26 @@ def star_over_measures(spark: SparkSession, tables_dir: str, spec: AirQualitySpe
 
 # ---------------------------------------------------------------- rollups
 
-def city_hour_rollup_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """City-hour means through the star schema."""
+def city_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City-hour means through the star schema, not stored."""
     star = star_over_measures(spark, tables_dir)
-    hourly = rollups.city_hour(star.fact, star.dim_date, star.dim_location)
-    return _maybe_store(spark, store_root, "city_hour", hourly, "measurement_time")
+    return rollups.city_hour(star.fact, star.dim_date, star.dim_location)
+
+
+def city_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City-day means of the city-hour means, not stored."""
+    return rollups.city_day(city_hours(spark, tables_dir))
+
+
+def city_hour_rollup_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """The stored table of city-hour means."""
+    return _store(spark, store_root, "city_hour", city_hours(spark, tables_dir), "measurement_time")
 
 
 def city_day_rollup_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """City-day means of the city-hour means."""
-    daily = rollups.city_day(city_hour_rollup_job(spark, tables_dir))
-    store_root = store_root or configured_store_root(spark)
-    if store_root is None:
-        return daily
-    store = TableStore(spark, store_root)
-    cols = daily.columns
-    return store.write("city_day", daily, ("measurement_date",)).select(*cols)
+    daily = city_days(spark, tables_dir)
+    return _required_store(spark, store_root).write("city_day", daily, ("measurement_date",)).select(*daily.columns)
 
 
 def city_daily_aqi_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,12 +184,12 @@ def city_daily_aqi_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_hour_top100_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First hundred city-hour rows by country, state, city and time."""
-    return serving.top_rows(city_hour_rollup_job(spark, tables_dir), "measurement_time", 100)
+    return serving.top_rows(city_hours(spark, tables_dir), "measurement_time", 100)
 
 
 def city_day_top100_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First hundred city-day rows by country, state, city and date."""
-    return serving.top_rows(city_day_rollup_job(spark, tables_dir), "measurement_date", 100)
+    return serving.top_rows(city_days(spark, tables_dir), "measurement_date", 100)
 
 
 # ---------------------------------------------------------------- dashboards
@@ -276,13 +278,6 @@ def table_preview_job(spark: SparkSession, tables_dir: str, table: str = "statio
 
 # ------------------------------------------------------- landing and bronze
 
-def _required_store(spark: SparkSession, store_root: str | None) -> TableStore:
-    root = store_root or default_store_root(spark)
-    if root is None:
-        raise ValueError(f"no store root: pass store_root, set {STORE_ROOT_CONF} or a checkpoint directory")
-    return TableStore(spark, root)
-
-
 def landing_list_job(spark: SparkSession, tables_dir: str, pattern: str = "**") -> DataFrame:
     """Files of the landing area whose relative path matches a glob (default: every file)."""
     from hazewatch.sources.landing import list_files
@@ -375,4 +370,4 @@ def city_day_spread_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and day: the city index beside the largest station index and the published station count."""
     from hazewatch.plans.coverage import city_day_spread
 
-    return city_day_spread(city_day_rollup_job(spark, tables_dir), _stations(spark, tables_dir))
+    return city_day_spread(city_days(spark, tables_dir), _stations(spark, tables_dir))

@@ -305,7 +305,8 @@ FROM ({CITY_DAY_ROLLUP}) c
 LEFT JOIN (
   SELECT CAST(index_record_ts AS DATE) AS measurement_date, country, state, city,
     max({_station_aqi(_SELF)}) AS max_station_aqi,
-    sum(CASE WHEN {_station_aqi(_SELF)} > 0 THEN 1 ELSE 0 END) AS published_stations
+    count(DISTINCT CASE WHEN {_station_aqi(_SELF)} > 0
+      THEN {{'station': station, 'latitude': latitude, 'longitude': longitude}} END) AS published_stations
   FROM station_measures GROUP BY CAST(index_record_ts AS DATE), country, state, city
 ) s ON c.measurement_date IS NOT DISTINCT FROM s.measurement_date AND c.country IS NOT DISTINCT FROM s.country
    AND c.state IS NOT DISTINCT FROM s.state AND c.city IS NOT DISTINCT FROM s.city"""

@@ -118,23 +118,24 @@ class IncrementalFlow:
         )
         day_locations = stations.select(F.to_date(TS).alias(DAY), *LOCATION_COLUMNS).distinct()
         self._replace("location_by_date", day_locations, dates, present)
-        changed = self._refresh_dim_location()
+        locations, changed = self._new_dim_location()
         extra = self._dates_with_keys(changed)
         all_dates = sorted(set(dates) | set(extra))
-        self.refresh_rollups(all_dates, None if present is None else present | set(extra))
+        self.refresh_rollups(all_dates, None if present is None else present | set(extra), locations)
+        # Last: a batch that dies before this sees the same changed keys when it runs again.
+        self.store.write("dim_location", locations)
         return all_dates
 
-    def _refresh_dim_location(self) -> list[str]:
-        """Rebuild the location dimension; return the keys whose member locations changed."""
-        new = dimn.dim_location(self.store.read("location_by_date").select(*LOCATION_COLUMNS))
+    def _new_dim_location(self) -> tuple[DataFrame, list[str]]:
+        """The location dimension over all stored days, and the keys whose member locations changed."""
+        new = cut_lineage(dimn.dim_location(self.store.read("location_by_date").select(*LOCATION_COLUMNS)))
         old = self.store.read_or_none("dim_location")
         changed: list[str] = []
         if old is not None:
             cols = list(dimn.DIM_LOCATION_COLUMNS)
             diff = new.select(*cols).exceptAll(old.select(*cols)).unionByName(old.select(*cols).exceptAll(new.select(*cols)))
             changed = [r["location_pk"] for r in diff.select("location_pk").distinct().collect()]
-        self.store.write("dim_location", new)
-        return changed
+        return new, changed
 
     def _dates_with_keys(self, keys: list[str]) -> list[dt.date]:
         if not keys:
@@ -143,14 +144,13 @@ class IncrementalFlow:
         rows = by_date.where(F.col("location_pk").isin(keys)).select(DAY).distinct().collect()
         return [r[DAY] for r in rows]
 
-    def refresh_rollups(self, dates: list[dt.date], present: set | None = None) -> None:
-        """City-hour and city-day rows of ``dates`` over the stored fact and dimensions.
+    def refresh_rollups(self, dates: list[dt.date], present: set | None, locations: DataFrame) -> None:
+        """City-hour and city-day rows of ``dates`` over the stored fact and times and the given locations.
 
         ``present``: the days among ``dates`` that have fact rows, when known.
         """
         fact = self._stored("air_quality_fact", dates).select(*dimn.fact_columns(self.spec))
         times = self._stored("dim_date", dates).drop(DAY)
-        locations = self.store.read("dim_location")
         hourly = rollups.city_hour(fact, times, locations, self.spec)
         self._replace("city_hour", pipeline.with_day(hourly, "measurement_time"), dates, present)
         stored_hourly = self._stored("city_hour", dates).drop(DAY)

@@ -6,7 +6,9 @@ import os
 import pytest
 from conftest import data_dir
 
-from hazewatch.plans import jobs
+from hazewatch.operators import dimensional
+from hazewatch.plans import jobs, pipeline
+from hazewatch.plans.store import read_input
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -15,16 +17,23 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize(
-    "name", ["station_measures_job", "aqi_wide_job", "city_hour_rollup_job", "city_daily_aqi_job", "state_map_all_job"]
-)
+COMPUTED = {
+    "station measures": lambda spark, tables: pipeline.station_measures(read_input(spark, tables, "aqi_readings")),
+    "scored stations": lambda spark, tables: dimensional.aqi_wide(read_input(spark, tables, "station_measures")),
+    "city hours": jobs.city_hours,
+    "city index": jobs.city_daily_aqi_job,
+    "state map": jobs.state_map_all_job,
+}
+
+
+@pytest.mark.parametrize("name", COMPUTED)
 def test_no_python_in_plan(spark, name):
-    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_dir(), "sf0.01")))
+    plan = _plan(COMPUTED[name](spark, os.path.join(data_dir(), "sf0.01")))
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
 def test_star_join_broadcasts_checked_dimensions(spark):
-    plan = _plan(jobs.city_hour_rollup_job(spark, os.path.join(data_dir(), "sf0.01")))
+    plan = _plan(jobs.city_hours(spark, os.path.join(data_dir(), "sf0.01")))
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
 
 
