@@ -11,13 +11,12 @@ Commands:
 from __future__ import annotations
 
 import argparse
-import os
 
 from pyspark.sql import SparkSession
 
 from hazewatch.plans import pipeline
 from hazewatch.plans.store import TableStore
-from hazewatch.sources import bronze, landing
+from hazewatch.sources import bronze, files, landing
 from hazewatch.streaming import jobs as stream_jobs
 
 
@@ -47,9 +46,13 @@ def main(argv: list[str] | None = None) -> None:
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
         .getOrCreate()
     )
+    if "store" in args and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{args.store.rstrip('/')}/_checkpoints")
     if args.command == "land":
-        listing = landing.scan_landing(spark, args.landing).select("path") if os.path.isdir(args.landing) else None
-        existing = listing if listing is not None else spark.createDataFrame([], "path string")
+        if files.exists(spark, args.landing):
+            existing = landing.scan_landing(spark, args.landing).select("path")
+        else:
+            existing = spark.createDataFrame([], "path string")
         statuses = landing.land_responses(spark.read.parquet(args.responses), existing, args.landing)
         statuses.groupBy("status", "reason").count().show(truncate=False)
     elif args.command == "load":

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,22 +16,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
-    """Join condition where NULL matches NULL on every column pair."""
-    cond = None
-    for lc, rc in pairs:
-        c = left[lc].eqNullSafe(right[rc])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a small intermediate so later counts and joins reuse it.
 
     Uses a reliable checkpoint in the session's checkpoint directory when one
-    is set (survives executor loss); otherwise caches the DataFrame.
+    is set (survives executor loss); otherwise fills a cache.
     """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir():
         return df.checkpoint(eager=True)
-    return df.cache()
+    cached = df.cache()
+    cached.count()
+    return cached

@@ -14,26 +14,27 @@ from pyspark.sql import functions as F
 from hazewatch.config import DEFAULT_SPEC, TS, AirQualitySpec
 from hazewatch.functions.scoring import prominent_pollutant, rollup_index, station_index
 from hazewatch.functions.values import decimal_to_scaled, scaled_mean_expr, scaled_to_decimal
-from hazewatch.operators.dimensional import star_join
+from hazewatch.operators.joins import bounded_broadcast
 
 CITY_KEYS = ("country", "state", "city")
 HOUR_SCALE = 6
 HOUR_TYPE = "decimal(22,6)"
 
 
-def _mean_units(df: DataFrame, group_cols: list[str], spec: AirQualitySpec, scale: int, value_unit: int = 1) -> DataFrame:
-    """Group and return each measure's mean in 10**-scale units (long), rounded half away from zero.
+def _sums(df: DataFrame, group_cols: list[str], spec: AirQualitySpec) -> DataFrame:
+    """Each measure's sum and the row count ``_n`` per group."""
+    sums = [F.sum(F.col(c).cast("long")).alias(c) for c in spec.measure_columns]
+    return df.groupBy(*group_cols).agg(*sums, F.count(F.lit(1)).alias("_n"))
 
-    ``value_unit`` is the unit the inputs are already in (10**k for inputs
-    that are themselves scaled longs).
+
+def _means(sums: DataFrame, group_cols: list[str], spec: AirQualitySpec, scale: int, value_unit: int = 1) -> DataFrame:
+    """Each measure's mean in 10**-scale units (long), rounded half away from zero.
+
+    ``value_unit`` is the unit the summed values are already in (10**k for
+    values that are themselves scaled longs).
     """
-    sums = [F.sum(F.col(c).cast("long")).alias(f"_s_{c}") for c in spec.measure_columns]
-    grouped = df.groupBy(*group_cols).agg(*sums, F.count(F.lit(1)).alias("_n"))
     denominator = f"(_n * {value_unit})" if value_unit != 1 else "_n"
-    return grouped.select(
-        *group_cols,
-        *[scaled_mean_expr(f"_s_{c}", denominator, scale).alias(c) for c in spec.measure_columns],
-    )
+    return sums.select(*group_cols, *[scaled_mean_expr(c, denominator, scale).alias(c) for c in spec.measure_columns])
 
 
 def _score_hour(units: DataFrame, time_col: str, spec: AirQualitySpec) -> DataFrame:
@@ -53,8 +54,10 @@ def _score_hour(units: DataFrame, time_col: str, spec: AirQualitySpec) -> DataFr
     )
 
 
-def _score_day(day_units: DataFrame, spec: AirQualitySpec) -> DataFrame:
-    return day_units.select(
+def _day_of_hours(hour_units: DataFrame, spec: AirQualitySpec) -> DataFrame:
+    """City-day rows from each hour's means in millionths."""
+    keys = ["measurement_date", *CITY_KEYS]
+    return _means(_sums(hour_units, keys, spec), keys, spec, 0, value_unit=10**HOUR_SCALE).select(
         "measurement_date",
         *CITY_KEYS,
         *spec.stored_measure_order,
@@ -69,11 +72,22 @@ def city_hour(
     locations: DataFrame,
     spec: AirQualitySpec = DEFAULT_SPEC,
 ) -> DataFrame:
-    """City-hour rollup: mean measures per snapshot time and city over the star join."""
-    # The fact carries no location columns, so the names resolve to the dimension's.
-    joined = star_join(fact, dates, locations, spec).select("measurement_time", *CITY_KEYS, *spec.measure_columns)
-    units = _mean_units(joined, ["measurement_time", *CITY_KEYS], spec, HOUR_SCALE)
-    return _score_hour(units, "measurement_time", spec)
+    """City-hour rollup: mean measures per snapshot time and city over the star schema.
+
+    A reading counts once for every location at its coordinates. Readings are
+    summed per time and location key first, and those sums weighted by the
+    number of the city's locations with that key, so readings are never
+    multiplied.
+    """
+    per_key = _sums(fact, ["date_fk", "location_fk"], spec)
+    cities = locations.groupBy("location_pk", *CITY_KEYS).agg(F.count(F.lit(1)).alias("_members"))
+    if locations.count() <= spec.broadcast_max_rows:  # cities has no more rows than locations
+        cities = F.broadcast(cities)
+    times = bounded_broadcast(dates.select("date_pk", "measurement_time"), spec.broadcast_max_rows)
+    joined = per_key.join(cities, per_key["location_fk"] == cities["location_pk"]).join(times, F.col("date_fk") == F.col("date_pk"))
+    keys = ["measurement_time", *CITY_KEYS]
+    weighted = [F.sum(F.col(c) * F.col("_members")).alias(c) for c in (*spec.measure_columns, "_n")]
+    return _score_hour(_means(joined.groupBy(*keys).agg(*weighted), keys, spec, HOUR_SCALE), "measurement_time", spec)
 
 
 def city_day(hourly: DataFrame, spec: AirQualitySpec = DEFAULT_SPEC) -> DataFrame:
@@ -83,8 +97,7 @@ def city_day(hourly: DataFrame, spec: AirQualitySpec = DEFAULT_SPEC) -> DataFram
         *CITY_KEYS,
         *[decimal_to_scaled(F.col(c), HOUR_SCALE).alias(c) for c in spec.measure_columns],
     )
-    day = _mean_units(units, ["measurement_date", *CITY_KEYS], spec, 0, value_unit=10**HOUR_SCALE)
-    return _score_day(day, spec)
+    return _day_of_hours(units, spec)
 
 
 def city_daily_direct(stations: DataFrame, spec: AirQualitySpec = DEFAULT_SPEC) -> DataFrame:
@@ -93,7 +106,7 @@ def city_daily_direct(stations: DataFrame, spec: AirQualitySpec = DEFAULT_SPEC)
     No dimension join: each station row counts once in its city-hour. Two
     aggregations, both with map-side partial aggregation.
     """
-    hour = _mean_units(stations, [TS, *CITY_KEYS], spec, HOUR_SCALE)
+    keys = [TS, *CITY_KEYS]
+    hour = _means(_sums(stations, keys, spec), keys, spec, HOUR_SCALE)
     units = hour.select(F.to_date(TS).alias("measurement_date"), *CITY_KEYS, *spec.measure_columns)
-    day = _mean_units(units, ["measurement_date", *CITY_KEYS], spec, 0, value_unit=10**HOUR_SCALE)
-    return _score_day(day, spec)
+    return _day_of_hours(units, spec)

@@ -271,8 +271,10 @@ def map_center_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_preview_job(spark: SparkSession, tables_dir: str, table: str = "station_measures",
-                      n: int | None = 10) -> DataFrame:
-    """Any ``n`` rows of a named input table, as a data check."""
+                      n: int | None = 10, store_root: str | None = None) -> DataFrame:
+    """Any ``n`` rows (None: all) of a named table as a data check: an input table, or one built in ``store_root``."""
+    if store_root is not None:
+        return serving.preview(TableStore(spark, store_root).read(table), n)
     return serving.preview(read_input(spark, tables_dir, table), n)
 
 

@@ -21,7 +21,7 @@ from hazewatch.operators.joins import cut_lineage
 from hazewatch.plans.store import TableStore
 from hazewatch.sources import bronze as bronze_src
 from hazewatch.sources import landing
-from hazewatch.streaming.refresh import DAY, IncrementalFlow, touched_dates
+from hazewatch.streaming.refresh import DAY, IncrementalFlow, touched_dates, touched_times
 
 Handler = Callable[[DataFrame, int], None]
 
@@ -42,6 +42,15 @@ def _earlier(store: TableStore, name: str, batch_id: int) -> DataFrame | None:
 
 # ------------------------------------------------------------------ bronze from landed files
 
+def _each_once(files: DataFrame) -> DataFrame:
+    """One row per path and bytes. Contents are shuffled only for paths that a batch holds twice."""
+    repeated = cut_lineage(files.groupBy("path").count().where("count > 1").select("path"))
+    if repeated.isEmpty():
+        return files
+    again = files.join(repeated, "path", "left_semi").withColumn("_md5", F.md5("content"))
+    return files.join(repeated, "path", "left_anti").unionByName(again.dropDuplicates(["path", "_md5"]).drop("_md5"))
+
+
 def bronze_file_handler(store: TableStore, table: str = "bronze", quarantine_table: str = "bronze_quarantine") -> Handler:
     """Load each new landed file once under the quarantine rules.
 
@@ -50,17 +59,8 @@ def bronze_file_handler(store: TableStore, table: str = "bronze", quarantine_tab
     """
 
     def handle(files: DataFrame, batch_id: int) -> None:
-        files = files.withColumn("_md5", F.md5("content")).dropDuplicates(["path", "_md5"])
-        seen = []
-        old_bronze = _earlier(store, table, batch_id)
-        if old_bronze is not None:
-            seen.append(old_bronze.select(F.col("_stg_file_name").alias("path"), F.col("_stg_file_md5").alias("_md5")))
-        old_bad = _earlier(store, quarantine_table, batch_id)
-        if old_bad is not None:
-            seen.append(old_bad.select("path", F.col("file_md5").alias("_md5")))
-        for s in seen:
-            files = files.join(s, ["path", "_md5"], "left_anti")
-        staged = cut_lineage(bronze_src.parse_landed(files.drop("_md5")).withColumn("_copy_data_ts", F.current_timestamp()))
+        files = bronze_src.not_loaded_yet(_each_once(files), store, table, quarantine_table, batch_id)
+        staged = cut_lineage(bronze_src.parse_landed(files).withColumn("_copy_data_ts", F.current_timestamp()))
         bad = staged.where(F.col("reason").isNotNull()).select(
             F.col("_stg_file_name").alias("path"),
             "reason",
@@ -68,10 +68,7 @@ def bronze_file_handler(store: TableStore, table: str = "bronze", quarantine_tab
             F.col("_stg_file_md5").alias("file_md5"),
         ).distinct().withColumn("quarantined_at", F.current_timestamp())
         store.replace_batch(quarantine_table, bad, batch_id, None)
-        base = 1
-        if old_bronze is not None:
-            top = old_bronze.agg(F.max("id").alias("m")).take(1)[0]["m"]
-            base = 1 if top is None else top + 1
+        base = bronze_src.next_id(store, table, batch_id)
         good = staged.where(F.col("reason").isNull()).withColumn("id", F.monotonically_increasing_id() + F.lit(base))
         rows = good.select(*bronze_src.BRONZE_COLUMNS).withColumn(DAY, F.to_date(TS))
         store.replace_batch(table, rows, batch_id, DAY)
@@ -86,13 +83,9 @@ def bronze_stream(files: DataFrame, store: TableStore, checkpoint: str, **trigge
 
 def landing_file_stream(spark: SparkSession, root: str) -> DataFrame:
     """The landing area as a stream of new files, with paths relative to ``root``."""
-    import os
-
-    base = os.path.abspath(root).rstrip("/") + "/"
     schema = "path string, modificationTime timestamp, length long, content binary"
-    df = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true").load(root)
-    rel = F.regexp_replace(F.regexp_replace(F.col("path"), "^file:", ""), "^" + base.replace(".", "\\."), "")
-    return df.select(rel.alias("path"), F.col("modificationTime").alias("modification_time"), "length", "content")
+    files = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true").load(root)
+    return landing.with_relative_paths(files, root)
 
 
 # ------------------------------------------------------------------ landing from polled responses
@@ -138,9 +131,9 @@ def bronze_refresh_handler(store: TableStore, spec: AirQualitySpec = DEFAULT_SPE
     def handle(rows: DataFrame, batch_id: int) -> None:
         if store_input:
             store.replace_batch("bronze", rows.withColumn(DAY, F.to_date(TS)), batch_id, DAY)
-        dates = touched_dates(rows)
-        flow.refresh_clean(dates)
-        flow.refresh_star(dates)
+        times = touched_times(rows)
+        flow.refresh_clean(touched_dates(times))
+        flow.refresh_star(times)
 
     return handle
 
@@ -179,6 +172,6 @@ def station_refresh_handler(store: TableStore, spec: AirQualitySpec = DEFAULT_SP
     def handle(rows: DataFrame, batch_id: int) -> None:
         store.replace_batch("station_input", rows.withColumn(DAY, F.to_date(TS)), batch_id, DAY)
         flow.append_rows(rows, batch_id)
-        flow.refresh_star(touched_dates(rows), "station_input", rows_appended=True)
+        flow.refresh_star(touched_times(rows), "station_input", rows_appended=True)
 
     return handle

@@ -2,14 +2,17 @@
 
 Every derived table is partitioned by ``measurement_date`` (the calendar
 date of the snapshot time) and no derived row depends on rows of another
-date, except through the location dimension. A refresh therefore:
-
-1. recomputes the touched dates from the stored inputs of those dates only
-   (partition-pruned scans), with the same operators as a full rebuild;
-2. rebuilds the location dimension from the per-date distinct locations and
-   finds the location keys whose member locations changed;
-3. recomputes the rollups for the touched dates plus every date that uses a
-   changed key (a new location sharing coordinates re-pairs old readings).
+snapshot, except through the location dimension and the daily means. A refresh
+therefore:
+
+1. recomputes the station-level tables of the touched dates from the stored
+   inputs of those dates only (partition-pruned scans), with the same operators
+   as a full rebuild;
+2. finds the location keys whose member locations changed (a new location
+   sharing coordinates re-pairs old readings);
+3. recomputes the city-hours of the touched snapshot times and of every time
+   that uses a changed key, keeps the other hours of those days as they are
+   stored, and takes the daily means again.
 
 Recomputing from stored inputs makes a replayed batch a no-op, and a late
 file for an old snapshot simply makes its date a touched date, so its
@@ -24,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazewatch.config import DEFAULT_SPEC, LOCATION_COLUMNS, TS, AirQualitySpec
-from hazewatch.functions.keys import location_key
+from hazewatch.functions.keys import date_key, location_key
 from hazewatch.operators import dimensional as dimn
 from hazewatch.operators import rollups
 from hazewatch.operators.joins import cut_lineage
@@ -34,6 +37,11 @@ from hazewatch.plans.store import TableStore
 DAY = pipeline.DATE_PART
 
 
+def touched_times(df: DataFrame) -> DataFrame:
+    """Distinct snapshot times of a batch."""
+    return cut_lineage(df.select(TS).where(F.col(TS).isNotNull()).distinct())
+
+
 def touched_dates(df: DataFrame, time_col: str = TS) -> list[dt.date]:
     """Distinct non-NULL calendar dates of a batch (bounded by the number of days, not rows)."""
     rows = df.select(F.to_date(time_col).alias("d")).where(F.col("d").isNotNull()).distinct().collect()
@@ -96,14 +104,15 @@ class IncrementalFlow:
         self.store.replace_batch("aqi_wide", pipeline.with_day(dimn.aqi_wide(stations, self.spec), TS), batch_id, DAY)
         self.store.replace_batch("air_quality_fact", dimn.air_quality_fact(stations, self.spec, with_date=True), batch_id, DAY)
 
-    def refresh_star(self, dates: list[dt.date], stations_table: str = "station_measures",
+    def refresh_star(self, times: DataFrame, stations_table: str = "station_measures",
                      rows_appended: bool = False) -> list[dt.date]:
-        """Scored table, fact, dimensions and rollups for ``dates``; returns every date recomputed.
+        """Scored table, fact, dimensions and rollups for the snapshot ``times``; returns every date rewritten.
 
         ``rows_appended``: the scored and fact rows of the new station rows were
         already stored with ``append_rows``, so only dimensions and rollups are
         recomputed for the touched days.
         """
+        dates = touched_dates(times)
         if not dates:
             return []
         stored = self._stored(stations_table, dates)
@@ -118,40 +127,57 @@ class IncrementalFlow:
         )
         day_locations = stations.select(F.to_date(TS).alias(DAY), *LOCATION_COLUMNS).distinct()
         self._replace("location_by_date", day_locations, dates, present)
-        locations, changed = self._new_dim_location()
+        locations, changed = self._new_dim_location(stations)
         extra = self._dates_with_keys(changed)
         all_dates = sorted(set(dates) | set(extra))
-        self.refresh_rollups(all_dates, None if present is None else present | set(extra), locations)
+        self.refresh_rollups(all_dates, None if present is None else present | set(extra), locations, times, changed)
         # Last: a batch that dies before this sees the same changed keys when it runs again.
         self.store.write("dim_location", locations)
         return all_dates
 
-    def _new_dim_location(self) -> tuple[DataFrame, list[str]]:
-        """The location dimension over all stored days, and the keys whose member locations changed."""
-        new = cut_lineage(dimn.dim_location(self.store.read("location_by_date").select(*LOCATION_COLUMNS)))
+    def _new_dim_location(self, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The location dimension, and the keys whose member locations changed.
+
+        When inputs only grow, the locations of ``stations`` are compared with
+        the stored dimension; otherwise a location may also have gone from
+        every day, so the dimension is taken again from the locations of all days.
+        """
+        cols = list(dimn.DIM_LOCATION_COLUMNS)
         old = self.store.read_or_none("dim_location")
-        changed: list[str] = []
-        if old is not None:
-            cols = list(dimn.DIM_LOCATION_COLUMNS)
-            diff = new.select(*cols).exceptAll(old.select(*cols)).unionByName(old.select(*cols).exceptAll(new.select(*cols)))
-            changed = [r["location_pk"] for r in diff.select("location_pk").distinct().collect()]
-        return new, changed
-
-    def _dates_with_keys(self, keys: list[str]) -> list[dt.date]:
-        if not keys:
-            return []
+        if old is not None and self.inputs_only_grow:
+            added = cut_lineage(dimn.dim_location(stations).select(*cols).subtract(old.select(*cols)))
+            return cut_lineage(old.select(*cols).unionByName(added)), added.select("location_pk").distinct()
+        new = cut_lineage(dimn.dim_location(self.store.read("location_by_date").select(*LOCATION_COLUMNS)).select(*cols))
+        if old is None:
+            return new, new.select("location_pk").limit(0)
+        old = old.select(*cols)
+        changed = new.subtract(old).unionByName(old.subtract(new)).select("location_pk").distinct()
+        return new, cut_lineage(changed)
+
+    def _dates_with_keys(self, keys: DataFrame) -> list[dt.date]:
+        """Days with a location under one of ``keys``."""
         by_date = self.store.read("location_by_date").select(DAY, location_key().alias("location_pk"))
-        rows = by_date.where(F.col("location_pk").isin(keys)).select(DAY).distinct().collect()
+        rows = by_date.join(keys, "location_pk", "left_semi").select(DAY).distinct().collect()
         return [r[DAY] for r in rows]
 
-    def refresh_rollups(self, dates: list[dt.date], present: set | None, locations: DataFrame) -> None:
-        """City-hour and city-day rows of ``dates`` over the stored fact and times and the given locations.
+    def refresh_rollups(self, dates: list[dt.date], present: set | None, locations: DataFrame,
+                        times: DataFrame, changed_keys: DataFrame) -> None:
+        """City-hour rows of the snapshot ``times`` and of times with a changed location key, and their city-days.
 
-        ``present``: the days among ``dates`` that have fact rows, when known.
+        ``dates`` are the days of all these times; ``present`` those among
+        them that have fact rows, when known.
         """
         fact = self._stored("air_quality_fact", dates).select(*dimn.fact_columns(self.spec))
-        times = self._stored("dim_date", dates).drop(DAY)
-        hourly = rollups.city_hour(fact, times, locations, self.spec)
+        rekeyed = fact.join(changed_keys, fact["location_fk"] == changed_keys["location_pk"], "left_semi").select("date_fk")
+        touched = cut_lineage(times.select(date_key(TS).alias("date_fk")).unionByName(rekeyed).distinct())
+        stored_times = self._stored("dim_date", dates).drop(DAY)
+        hourly = rollups.city_hour(fact.join(touched, "date_fk", "left_semi"), stored_times, locations, self.spec)
+        kept = self.store.read_or_none("city_hour")
+        if kept is not None:
+            kept = _on_dates(kept, dates).drop(DAY).withColumn("date_fk", date_key("measurement_time"))
+            hourly = hourly.unionByName(kept.join(touched, "date_fk", "left_anti").drop("date_fk"))
+            # Materialised before it replaces the partitions it was read from.
+            hourly = cut_lineage(hourly)
         self._replace("city_hour", pipeline.with_day(hourly, "measurement_time"), dates, present)
         stored_hourly = self._stored("city_hour", dates).drop(DAY)
         daily = rollups.city_day(stored_hourly, self.spec)
