@@ -52,7 +52,7 @@ def default_store_root(spark: SparkSession) -> str | None:
     return None
 
 
-def _required_store(spark: SparkSession, store_root: str | None) -> TableStore:
+def required_store(spark: SparkSession, store_root: str | None) -> TableStore:
     root = store_root or default_store_root(spark)
     if root is None:
         raise ValueError(f"no store root: pass store_root, set {STORE_ROOT_CONF} or a checkpoint directory")
@@ -61,7 +61,7 @@ def _required_store(spark: SparkSession, store_root: str | None) -> TableStore:
 
 def _store(spark: SparkSession, store_root: str | None, name: str, df: DataFrame, partition_time: str | None = None) -> DataFrame:
     """Write ``df`` as table ``name`` and return what was stored."""
-    store = _required_store(spark, store_root)
+    store = required_store(spark, store_root)
     if partition_time is None:
         return store.write(name, df).select(*df.columns)
     return store.write(name, pipeline.with_day(df, partition_time), (pipeline.DATE_PART,)).select(*df.columns)
@@ -115,7 +115,7 @@ def dim_location_job(spark: SparkSession, tables_dir: str, store_root: str | Non
 def air_quality_fact_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Fact table over the station measures (stored partitioned by day)."""
     stations = _stations(spark, tables_dir)
-    store = _required_store(spark, store_root)
+    store = required_store(spark, store_root)
     stored = store.write("air_quality_fact", dimn.air_quality_fact(stations, with_date=True), (pipeline.DATE_PART,))
     return stored.select(*dimn.fact_columns())
 
@@ -173,7 +173,7 @@ def city_hour_rollup_job(spark: SparkSession, tables_dir: str, store_root: str |
 def city_day_rollup_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """City-day means of the city-hour means."""
     daily = city_days(spark, tables_dir)
-    return _required_store(spark, store_root).write("city_day", daily, ("measurement_date",)).select(*daily.columns)
+    return required_store(spark, store_root).write("city_day", daily, ("measurement_date",)).select(*daily.columns)
 
 
 def city_daily_aqi_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,7 +291,7 @@ def landing_ingest_job(spark: SparkSession, tables_dir: str, landing_root: str |
     """Validate the polled responses, store each new snapshot as a gzipped file, return statuses."""
     from hazewatch.sources.landing import land_responses
 
-    root = landing_root or os.path.join(_required_store(spark, None).root, "landing")
+    root = landing_root or os.path.join(required_store(spark, None).root, "landing")
     responses = read_input(spark, tables_dir, "feed_responses")
     landed = read_input(spark, tables_dir, "landed_files").select("path")
     return land_responses(responses, landed, root)
@@ -301,19 +301,19 @@ def bronze_load_job(spark: SparkSession, tables_dir: str, store_root: str | None
     """Load every landed file into bronze, aborting the whole load if any file breaks a constraint."""
     from hazewatch.sources.bronze import load_landed
 
-    return load_landed(_required_store(spark, store_root), read_input(spark, tables_dir, "landed_files"), "abort")
+    return load_landed(required_store(spark, store_root), read_input(spark, tables_dir, "landed_files"), "abort")
 
 
 def bronze_load_quarantine_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Load landed files into bronze, setting bad files aside in a quarantine table with a reason."""
     from hazewatch.sources.bronze import load_landed
 
-    return load_landed(_required_store(spark, store_root), read_input(spark, tables_dir, "landed_files"), "quarantine")
+    return load_landed(required_store(spark, store_root), read_input(spark, tables_dir, "landed_files"), "quarantine")
 
 
 def full_rebuild_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Rebuild every derived table from the bronze table; return the city-day rows."""
-    store = _required_store(spark, store_root)
+    store = required_store(spark, store_root)
     daily = pipeline.full_rebuild(store, read_input(spark, tables_dir, "bronze_snapshots"))
     return daily.select(*pipeline.stored_columns("city_day"))
 
@@ -322,7 +322,7 @@ def landed_files_to_city_day_job(spark: SparkSession, tables_dir: str, store_roo
     """Whole flow from the landing area: quarantine load into bronze, full rebuild, daily city indexes."""
     from hazewatch.sources.bronze import load_landed
 
-    store = _required_store(spark, store_root)
+    store = required_store(spark, store_root)
     bronze = load_landed(store, read_input(spark, tables_dir, "landed_files"), "quarantine")
     daily = pipeline.full_rebuild(store, bronze)
     return daily.select(*pipeline.stored_columns("city_day"))
