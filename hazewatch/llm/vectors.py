@@ -119,6 +119,10 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.93, vec_id: str = "vec
     NULL, zero, of another dimension than most, or hold NULL or non-finite
     components, link with nothing. A repeated id stands for rows of their own.
 
+    Equal vectors of a label, told by two 64-bit hashes, take part once with
+    the number of their copies, so a vector that fills a third of the table
+    costs no more than any other.
+
     The index is fitted on SAMPLE_ROWS vectors at most; every vector is
     indexed. Each visits its nearest cells and is compared there with the
     vectors at home. A pair that both sides would find is counted on one side
@@ -127,18 +131,23 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.93, vec_id: str = "vec
     and spanning links, never all its pairs.
     """
     out = [c for c in embeddings.columns if c not in ("n_links", "component_id", "kept")]
-    rows = stored(embeddings.select(*out, F.monotonically_increasing_id().alias("_row")), "vectors")
     length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
     sound = F.col(label).isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & (length > 0)
-    usable = rows.where(sound).select("_row", F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("vector"))
+    same = [F.when(sound, F.xxhash64(F.lit(seed), F.col(label), F.col(vector))) for seed in (1, 2)]
+    rows = stored(embeddings.select(*out, F.monotonically_increasing_id().alias("_row"), same[0].alias("_one"), same[1].alias("_two")), "vectors")
+    usable = rows.where("_one is not null").select(
+        "_row", "_one", "_two", F.col(vec_id).cast("long").alias("id"), F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("vector"))
     sizes = usable.groupBy(F.size("vector").alias("n_dims")).count().orderBy(F.desc("count"), "n_dims").first()
     if sizes is None or sizes.n_dims < 2:
         lone = F.col(vec_id)
         return rows.select(*out, F.lit(0).cast("long").alias("n_links"), lone.cast("long").alias("component_id"), F.lit(True).alias("kept"))
     usable = usable.where(F.size("vector") == sizes.n_dims)
-    n_vectors = sizes["count"]
-    sample = usable.where(F.pmod(F.xxhash64("_row"), F.lit(1 << 30)) < int(min(1.0, SAMPLE_ROWS / n_vectors) * (1 << 30))).select("vector")
-    index = fit_index(np.array([r.vector for r in sample.limit(2 * SAMPLE_ROWS).collect()] or [r.vector for r in usable.limit(1).collect()]), n_vectors, cosine)
+    distinct = stored(
+        usable.groupBy("_one", "_two").agg(F.min("_row").alias("_row"), F.count("*").alias("copies"), F.min("id").alias("id")), "distinct")
+    n_vectors = distinct.count()
+    drawn = distinct.where(F.pmod(F.xxhash64("_row"), F.lit(1 << 30)) < int(min(1.0, SAMPLE_ROWS / n_vectors) * (1 << 30))).select("_row")
+    sample = usable.join(F.broadcast(drawn.limit(2 * SAMPLE_ROWS)), "_row").select("vector")
+    index = fit_index(np.array([r.vector for r in sample.collect()] or [r.vector for r in usable.limit(1).collect()]), n_vectors, cosine)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,9 +155,11 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.93, vec_id: str = "vec
                 matrix = batch.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
                 cells = index.cells(unit_rows(matrix), index.visits)
                 lists = pa.ListArray.from_arrays(np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32), cells.astype(np.int32).ravel())
-                yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=["_row", "label", "vector", "cells"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=["_row", "label", "vector", "copies", "cells"])
 
-    assigned = stored(usable.mapInArrow(assign, "_row long, label int, vector array<double>, cells array<int>"), "cells")
+    compared = usable.select("_row", "label", "vector").join(distinct.select("_row", "copies"), "_row")
+    kind = compared.schema["label"].dataType.simpleString()
+    assigned = stored(compared.mapInArrow(assign, f"_row long, label {kind}, vector array<double>, copies long, cells array<int>"), "cells")
     home = F.col("cells")[0]
     # how many blocks of residents and of visitors each cell needs
     n_home = assigned.groupBy("label", home.alias("cell")).agg(F.count("*").alias("n_home"))
@@ -183,7 +194,8 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.93, vec_id: str = "vec
             twice = (cells[b[j]] == cells[a[i], 0][:, None]).any(1)
             linked[i[twice], j[twice]] = False
         n = np.zeros(len(row), np.int64)
-        n[a], n[b] = linked.sum(1), linked.sum(0)
+        copies = group["copies"].to_numpy()
+        n[a], n[b] = linked @ copies[b], copies[a] @ linked
         some = np.flatnonzero(n)
         none = np.full
         return pa.table({
@@ -192,19 +204,21 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.93, vec_id: str = "vec
             "n": np.concatenate([n[some], none(len(links), 0)]),
         })
 
-    fields = ["label", "cell", "home_block", "visit_block", "_row", "vector", "cells", "resident"]
+    fields = ["label", "cell", "home_block", "visit_block", "_row", "vector", "copies", "cells", "resident"]
     found = stored(
         residents.select(*fields).unionByName(visitors.select(*fields))
         .groupBy("label", "cell", "home_block", "visit_block").applyInArrow(compare, "a long, b long, n long"),
         "compared",
     )
-    counts = found.where("b < 0").groupBy(F.col("a").alias("_row")).agg(F.sum("n").alias("n_links"))
+    counts = found.where("b < 0").groupBy(F.col("a").alias("_row")).agg(F.sum("n").alias("others"))
     groups = connected_components(found.where("b >= 0"), "a", "b").withColumnRenamed("node", "_row")
-    ids = rows.select("_row", F.col(vec_id).cast("long").alias("id")).join(groups, "_row")
-    least = stored(ids.groupBy("component").agg(F.min("id").alias("least")), "least")
-    reached = ids.join(least, "component").select("_row", "least")
+    grouped = distinct.join(groups, "_row", "left").withColumn("component", F.coalesce("component", "_row"))
+    least = stored(grouped.groupBy("component").agg(F.min("id").alias("least")), "least")
+    told = stored(
+        grouped.join(least, "component").join(counts, "_row", "left")
+        .select("_one", "_two", "least", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "told")
     return (
-        rows.join(counts, "_row", "left").join(reached, "_row", "left")
+        rows.join(told, ["_one", "_two"], "left")
         .withColumn("n_links", F.coalesce("n_links", F.lit(0).cast("long")))
         .withColumn("component_id", F.coalesce("least", F.col(vec_id).cast("long")))
         .withColumn("kept", F.coalesce(F.col(vec_id) == F.col("component_id"), F.lit(True)))

@@ -42,6 +42,15 @@ def test_links_against_all_pairs(spark, monkeypatch, block_rows):
         assert links[i] or r.component_id == i
 
 
+def test_copies_count_as_links_of_their_own(spark):
+    rows = [(i, [1.0, 0.0, 0.0, 0.0], 1) for i in range(10, 3010)] + [(5, [1.0, 0.1, 0.0, 0.0], 1), (6, [0.0, 0.0, 1.0, 0.0], 1), (7, [1.0, 0.0, 0.0, 0.0], 2), (None, [0.0, 0.0, 1.0, 0.0], 1)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vectors.near_vectors(frame).collect()}
+    assert all(got[i] == (3000, 5, False) for i in range(10, 3010))
+    assert got[5] == (3000, 5, True) and got[7] == (0, 7, True)
+    assert got[6] == (1, 6, True) and got[None][:2] == (1, 6)
+
+
 def test_tables_without_usable_vectors(spark):
     frame = spark.createDataFrame([(1, None, 1), (2, [0.0, 0.0], 1)], "vec_id long, embedding array<float>, label int")
     assert {(r.n_links, r.component_id, r.kept) for r in vectors.near_vectors(frame).collect()} == {(0, 1, True), (0, 2, True)}
