@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,12 @@ HASHED_BYTES = 1 << 18
 #: Suffixes that one task merges.
 MERGED_SUFFIXES = 20_000
 
+#: Suffixes that begin alike up to which they are merged in one task; windows around more of them are counted by hash.
+CROWDED = 2_000
+
+#: Suffixes that a task holds before it writes them out as runs.
+HELD_SUFFIXES = 200_000
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -106,18 +113,26 @@ def _sampled(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc", "text").mapInArrow(gathered, "core long, context long, first long, last long, start long, doc long")
 
 
+def _placed(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Texts with the ``places`` of their wanted suffixes."""
+    places = stored(wanted.groupBy("doc").agg(F.collect_set(F.struct("core", "first", "last", "start")).alias("places")), "wanted")
+    return docs.select("doc", "text").join(places, "doc").select("doc", "text", "places")
+
+
+def _each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes, list[dict]]]:
+    """The texts of a task with their places; copies of a text once."""
+    seen = set()
+    for batch in batches:
+        for i, doc in enumerate(batch.column(0).to_pylist()):
+            if doc not in seen:
+                seen.add(doc)
+                yield doc, _text_bytes(batch.column(1)[i].as_py()), batch.column(2)[i].as_py()
+
+
 def _runs(docs: DataFrame, wanted: DataFrame, length: int, parts: int) -> DataFrame:
-    """Each task's wanted suffixes as sorted, front-coded runs, one for each part of the core hashes."""
+    """Each task's wanted suffixes as sorted, front-coded runs, one or a few for each part of the core hashes."""
 
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        suffixes: dict[int, list] = {}
-        for batch in batches:
-            for doc, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                data = _text_bytes(text.as_py())
-                for place in places.as_py():
-                    start, first = place["start"], place["first"]
-                    suffixes.setdefault(place["core"] % parts, []).append(
-                        (data[start : start + length], data[first:start][::-1], doc, first, place["last"], start))
+    def coded(suffixes: dict[int, list]) -> Iterator[pa.RecordBatch]:
         for part, rows in suffixes.items():
             rows.sort(key=lambda row: row[0])
             strings, before, *numbers = zip(*rows)
@@ -127,9 +142,40 @@ def _runs(docs: DataFrame, wanted: DataFrame, length: int, parts: int) -> DataFr
                 [pa.array([part], pa.int32()), *(pa.array([one], pa.binary()) for one in (shared, rest, tails, b"".join(before), numbers))],
                 names=["part", "shared", "rest", "tails", "before", "numbers"])
 
-    places = stored(wanted.groupBy("doc").agg(F.collect_set(F.struct("core", "first", "last", "start")).alias("places")), "wanted")
-    return docs.select("doc", "text").join(places, "doc").select("doc", "text", "places").mapInArrow(
-        code, "part int, shared binary, rest binary, tails binary, before binary, numbers binary")
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        suffixes, n = {}, 0
+        for doc, data, places in _each_text(batches):
+            for place in places:
+                start, first = place["start"], place["first"]
+                suffixes.setdefault(place["core"] % parts, []).append(
+                    (data[start : start + length], data[first:start][::-1], doc, first, place["last"], start))
+            n += len(places)
+            if n >= HELD_SUFFIXES:
+                yield from coded(suffixes)
+                suffixes, n = {}, 0
+        yield from coded(suffixes)
+
+    return _placed(docs, wanted).mapInArrow(code, "part int, shared binary, rest binary, tails binary, before binary, numbers binary")
+
+
+def _counted(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """The windows around wanted suffixes that repeat, told by counting their hashes: (doc, first, last).
+
+    Counts combine before the shuffle, so no task gathers the suffixes of a
+    very frequent core.
+    """
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc, data, places in _each_text(batches):
+            for part in range(0, len(places), 1000):
+                rows = [(place["core"], at) for place in places[part : part + 1000] for at in range(place["first"], place["last"] + 1)]
+                core, first = np.array(rows, np.int64).T
+                window = np.array([xxhash.xxh64_intdigest(data[at : at + length]) for _, at in rows], np.uint64).view(np.int64)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (core, window, np.full(len(rows), doc), first))], names=["core", "window", "doc", "first"])
+
+    windows = stored(_placed(docs, wanted).mapInArrow(spell, "core long, window long, doc long, first long"), "windows")
+    again = stored(windows.groupBy("core", "window").count().where("count > 1").select("core", "window"), "again")
+    return windows.join(again, ["core", "window"]).select("doc", "first", F.col("first").alias("last"))
 
 
 def repeated_windows(after: np.ndarray, before: list[bytes], near: np.ndarray, far: np.ndarray, length: int) -> np.ndarray:
@@ -197,21 +243,23 @@ def repeated_places(docs: DataFrame, length: int = 200) -> DataFrame:
     4. The rest, and one of each kind from step 3 that meets them, are sorted:
        tasks exchange front-coded sorted runs, merged by loser trees that keep
        the common prefixes. These tell which windows repeat, to the byte.
+    5. Suffixes of a core found more than CROWDED times would all meet in one
+       task. The windows around those are counted by hash instead.
     """
     sampled = stored(_sampled(docs, length), "suffixes")
     # stored, so that the joins below meet plain rows on both sides and Spark can split a very frequent core
     groups = stored(
         sampled.groupBy("core").agg(F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
-        .where("n > 1").select("core", (F.col("low") != F.col("high")).alias("mixed")), "cores")
-    again = stored(sampled.join(groups, "core").select(*sampled.columns, "mixed"), "repeated")
+        .where("n > 1").select("core", (F.col("low") != F.col("high")).alias("mixed"), (F.col("n") > CROWDED).alias("crowded")), "cores")
+    again = stored(sampled.join(groups, "core").select(*sampled.columns, "mixed", "crowded"), "repeated")
     kinds = stored(
-        again.where("mixed").groupBy("core", "context")
+        again.where("mixed").groupBy("core", "context", "crowded")
         .agg(F.count("*").alias("n"), F.min(F.struct("doc", "first", "last", "start")).alias("one")), "kinds")
     whole = again.where("not mixed").select("doc", "first", "last").unionByName(
         again.where("mixed").join(kinds.where("n > 1").select("core", "context"), ["core", "context"]).select("doc", "first", "last"))
-    wanted = kinds.select("core", "one.*")
-    parts = max(1, -(-kinds.count() // MERGED_SUFFIXES))
-    return whole.distinct().unionByName(_merged(_runs(docs, wanted, length, parts), length))
+    merged, counted = (kinds.where(F.col("crowded") == kind).select("core", "one.*") for kind in (False, True))
+    parts = max(1, -(-merged.count() // MERGED_SUFFIXES))
+    return whole.distinct().unionByName(_merged(_runs(docs, merged, length, parts), length)).unionByName(_counted(docs, counted, length))
 
 
 def cut_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> DataFrame:

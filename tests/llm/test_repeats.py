@@ -32,9 +32,11 @@ def test_merged_runs_are_sorted_with_their_common_prefixes():
     assert merge_runs([]) == ([], [])
 
 
-@pytest.mark.parametrize("part", [20_000, 7])
-def test_every_repeated_byte_and_no_other_goes(spark, docs, monkeypatch, part):
+@pytest.mark.parametrize("part, crowded, held", [(20_000, 2_000, 200_000), (7, 5, 10), (20_000, 1, 200_000)])
+def test_every_repeated_byte_and_no_other_goes(spark, docs, monkeypatch, part, crowded, held):
     monkeypatch.setattr(repeats, "MERGED_SUFFIXES", part)
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
+    monkeypatch.setattr(repeats, "HELD_SUFFIXES", held)
     rng = random.Random(4)
     texts = [r.text for r in docs.collect()]
     body = "".join(rng.choice("abcd ") for _ in range(900))
