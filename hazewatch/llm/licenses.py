@@ -44,9 +44,10 @@ def phrase_places(words: list[bytes], phrases: Mapping[str, str]) -> list[tuple[
     found = []
     for phrase, label in phrases.items():
         sought = b" " + phrase.encode() + b" "
-        at = line.find(sought)
+        place, counted, at = 0, 0, line.find(sought)
         while at >= 0:
-            found.append((line.count(b" ", 0, at), label))
+            place, counted = place + line.count(b" ", counted, at), at
+            found.append((place, label))
             at = line.find(sought, at + 1)
     return found
 
