@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,15 @@ from hazewatch.llm.tables import stored
 #: Vectors at most on which the codebooks and the number of visited cells are fitted.
 SAMPLE_ROWS = 20_000
 
-#: Vectors of one cell that a task compares with each other at a time.
+#: Vectors for each cell of the grid.
+CELL_ROWS = 64
+
+#: Vectors of one cell that are compared with each other at a time.
 BLOCK_ROWS = 2048
 
+#: Comparisons that cost as much as taking a vector to one more cell.
+VISIT_COST = 1000
+
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -42,6 +50,27 @@ def fit_codebook(points: np.ndarray, size: int, rng: np.random.Generator, rounds
     return book
 
 
+def merge_codewords(book: np.ndarray, points: np.ndarray, apart: float) -> np.ndarray:
+    """Join codewords whose points have a mean squared distance of at most ``apart`` from each other.
+
+    K-means places many codewords in a dense group, which would scatter near
+    copies over as many cells.
+    """
+    distance = _nearest(points, book)
+    own = distance.argmin(1)
+    n = np.bincount(own, minlength=len(book))
+    spread = np.bincount(own, distance.min(1), len(book)) / np.maximum(n, 1)
+    between = _nearest(book, book) + spread[:, None] + spread[None]
+    left, merged = n > 0, []
+    for i in np.argsort(-n, kind="stable"):
+        if left[i]:
+            joined = left & (between[i] <= apart)
+            joined[i] = True
+            left &= ~joined
+            merged.append(n[joined] @ book[joined] / n[joined].sum())
+    return np.array(merged)
+
+
 @dataclass
 class MultiIndex:
     """Two codebooks, one for each half of the dimensions; their product is the grid of cells."""
@@ -57,6 +86,9 @@ class MultiIndex:
         cell stands at ranks (a, b) with a * b <= k, counted from 1. So the
         sequence is read off those few sums instead of the whole grid.
         """
+        step = max(1, (1 << 22) // (visits * (1 + visits.bit_length())))
+        if len(vectors) > step:
+            return np.concatenate([self.cells(vectors[i : i + step], visits) for i in range(0, len(vectors), step)])
         half = vectors.shape[1] // 2
         sides = []
         for part, book in ((vectors[:, :half], self.first), (vectors[:, half:], self.second)):
@@ -69,28 +101,65 @@ class MultiIndex:
         best = np.argsort(sums, axis=1, kind="stable")[:, :visits]
         return np.take_along_axis(one[:, ranks[:, 0]] * len(self.second) + two[:, ranks[:, 1]], best, 1)
 
+    def places(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """How many visits each vector needs to reach its cell in ``cells``."""
+        half = vectors.shape[1] // 2
+        found = []
+        for i in range(0, len(vectors), 64):
+            part = vectors[i : i + 64]
+            sums = _nearest(part[:, :half], self.first)[:, :, None] + _nearest(part[:, half:], self.second)[:, None]
+            sums = sums.reshape(len(part), -1)
+            found.append((sums <= np.take_along_axis(sums, cells[i : i + 64, None], 1)).sum(1))
+        return np.concatenate(found)
+
+    def visits_for(self, recall: float, one: np.ndarray, two: np.ndarray) -> int:
+        """Visits with which ``recall`` of the pairs meet, in the home cell of either side."""
+        needed = np.minimum(self.places(one, self.cells(two, 1)[:, 0]), self.places(two, self.cells(one, 1)[:, 0]))
+        return int(np.sort(needed)[int(np.ceil(recall * len(needed))) - 1])
+
+
+def _sample_pairs(probes: np.ndarray, sample: np.ndarray, cosine: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Probes that have partners in the sample, each with one of them drawn at random."""
+    one, two = [], []
+    for i in range(0, len(probes), 100):
+        part = probes[i : i + 100]
+        near = part @ sample.T
+        drawn = np.where((near >= cosine) & (near < 1 - 1e-12), rng.random(near.shape), -1.0)
+        some = drawn.max(1) >= 0
+        one.append(part[some])
+        two.append(sample[drawn.argmax(1)[some]])
+    return np.concatenate(one), np.concatenate(two)
+
 
-def fit_index(sample: np.ndarray, n_vectors: int, cosine: float, recall: float = 0.99, most_visits: int = 64, seed: int = 7) -> MultiIndex:
-    """Codebooks and the number of cells to visit so that ``recall`` of the hardest partners are found.
+def fit_index(sample: np.ndarray, n_vectors: int, cosine: float, recall: float = 0.99, seed: int = 7) -> MultiIndex:
+    """Codebooks and the number of cells to visit so that ``recall`` of the partners are found.
 
-    The grid grows with the number of vectors. Partners at exactly the least
-    cosine are made from sample vectors by adding noise in random directions;
-    a partner counts as found if either of the two visits the other's cell.
+    The grid grows with the number of vectors. Recall is measured on the
+    hardest partners, made at exactly the least cosine from sample vectors by
+    adding noise in random directions, and on the pairs that the sample holds.
+    Each reaches ``recall``, however many visits that takes. Of grids with more
+    or fewer codewords merged, the one with the least work is taken: a dense
+    group is then compared within one cell instead of visiting many.
     """
     rng = np.random.default_rng(seed)
     sample = unit_rows(sample)
     half = sample.shape[1] // 2
-    size = int(min(256, max(2, round((n_vectors / 64) ** 0.5))))
-    index = MultiIndex(fit_codebook(sample[:, :half], size, rng), fit_codebook(sample[:, half:], size, rng))
+    parts = sample[:, :half], sample[:, half:]
+    size = int(min(256, max(2, round((n_vectors / CELL_ROWS) ** 0.5))))
+    books = [fit_codebook(part, size, rng) for part in parts]
     probes = sample[rng.choice(len(sample), min(len(sample), 2000), replace=False)]
     noise = rng.standard_normal(probes.shape)
     noise = unit_rows(noise - (noise * probes).sum(1, keepdims=True) * probes)
-    partners = cosine * probes + (1 - cosine**2) ** 0.5 * noise
-    there, back = index.cells(probes, most_visits), index.cells(partners, most_visits)
-    rank = lambda cells, home: np.where((cells == home[:, None]).any(1), (cells == home[:, None]).argmax(1), cells.shape[1])
-    reached = np.sort(np.minimum(rank(there, back[:, 0]), rank(back, there[:, 0])))
-    index.visits = int(min(reached[int(np.ceil(recall * len(reached))) - 1] + 1, most_visits))
-    return index
+    pairs = [(probes, cosine * probes + (1 - cosine**2) ** 0.5 * noise), _sample_pairs(probes, sample, cosine, rng)]
+    fitted = {}
+    for width in (0, 1, 2, 4):
+        index = MultiIndex(*(merge_codewords(book, part, width * (1 - cosine)) for book, part in zip(books, parts)))
+        shape = len(index.first), len(index.second)
+        if shape not in fitted:
+            index.visits = max(index.visits_for(recall, one, two) for one, two in pairs if len(one))
+            residents = np.bincount(index.cells(sample, 1)[:, 0], minlength=shape[0] * shape[1]) * (n_vectors / len(sample))
+            fitted[shape] = VISIT_COST * index.visits + residents[index.cells(probes, index.visits)].sum(1).mean(), index
+    return min(fitted.values(), key=lambda found: found[0])[1]
 
 
 def _spanning(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -108,6 +177,19 @@ def _spanning(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.n
     return links[links[:, 0] != links[:, 1]]
 
 
+def _shortened(links: np.ndarray) -> np.ndarray:
+    """Links from each node to the smallest that it reaches over ``links``."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    one, two = ends.reshape(links.shape).T
+    label = np.arange(len(nodes))
+    while (label[one] != label[two]).any():
+        least = np.minimum(label[one], label[two])
+        for end in (label[one], label[two], one, two):
+            np.minimum.at(label, end, least)
+        label = label[label]
+    return np.stack([nodes, nodes[label]], 1)[nodes[label] != nodes]
+
+
 def near_vectors(embeddings: DataFrame, cosine: float = 0.93, vec_id: str = "vec_id", vector: str = "embedding",
                  label: str = "label") -> DataFrame:
     """Add ``n_links``, ``component_id`` and ``kept`` to each vector.
@@ -128,15 +210,17 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.93, vec_id: str = "vec
     vectors at home. A pair that both sides would find is counted on one side
     only, so links need not be gathered to count them. A cell's visitors and
     residents are dealt into blocks of bounded size, and a block returns counts
-    and spanning links, never all its pairs.
+    and spanning links, never all its pairs. Blocks of large cells are larger,
+    since every block of visitors is sent to every block of residents.
     """
     out = [c for c in embeddings.columns if c not in ("n_links", "component_id", "kept")]
     length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
     sound = F.col(label).isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & (length > 0)
     same = [F.when(sound, F.xxhash64(F.lit(seed), F.col(label), F.col(vector))) for seed in (1, 2)]
     rows = stored(embeddings.select(*out, F.monotonically_increasing_id().alias("_row"), same[0].alias("_one"), same[1].alias("_two")), "vectors")
+    numbers = "array<float>" if embeddings.schema[vector].dataType.simpleString() == "array<float>" else "array<double>"
     usable = rows.where("_one is not null").select(
-        "_row", "_one", "_two", F.col(vec_id).cast("long").alias("id"), F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("vector"))
+        "_row", "_one", "_two", F.col(vec_id).cast("long").alias("id"), F.col(label).alias("label"), F.col(vector).cast(numbers).alias("vector"))
     sizes = usable.groupBy(F.size("vector").alias("n_dims")).count().orderBy(F.desc("count"), "n_dims").first()
     if sizes is None or sizes.n_dims < 2:
         lone = F.col(vec_id)
@@ -153,19 +237,20 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.93, vec_id: str = "vec
         for batch in batches:
             if batch.num_rows:
                 matrix = batch.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-                cells = index.cells(unit_rows(matrix), index.visits)
+                cells = index.cells(unit_rows(matrix.astype(float)), index.visits)
                 lists = pa.ListArray.from_arrays(np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32), cells.astype(np.int32).ravel())
                 yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=["_row", "label", "vector", "copies", "cells"])
 
     compared = usable.select("_row", "label", "vector").join(distinct.select("_row", "copies"), "_row")
     kind = compared.schema["label"].dataType.simpleString()
-    assigned = stored(compared.mapInArrow(assign, f"_row long, label {kind}, vector array<double>, copies long, cells array<int>"), "cells")
+    assigned = stored(compared.mapInArrow(assign, f"_row long, label {kind}, vector {numbers}, copies long, cells array<int>"), "cells")
     home = F.col("cells")[0]
-    # how many blocks of residents and of visitors each cell needs
+    # how many blocks of residents and of visitors each cell needs: up to 8 of BLOCK_ROWS, then 8 or more of up to 8 * BLOCK_ROWS
+    n_blocks = lambda n: F.greatest(F.least(F.ceil(F.col(n) / BLOCK_ROWS), F.lit(8)), F.ceil(F.col(n) / (8 * BLOCK_ROWS))).cast("int")
     n_home = assigned.groupBy("label", home.alias("cell")).agg(F.count("*").alias("n_home"))
     n_visit = assigned.select("label", F.explode("cells").alias("cell")).groupBy("label", "cell").agg(F.count("*").alias("n_visit"))
     blocks = n_home.join(n_visit, ["label", "cell"]).select(
-        "label", "cell", F.ceil(F.col("n_home") / BLOCK_ROWS).cast("int").alias("homes"), F.ceil(F.col("n_visit") / BLOCK_ROWS).cast("int").alias("visitors"))
+        "label", "cell", n_blocks("n_home").alias("homes"), n_blocks("n_visit").alias("visitors"))
     deal = lambda n: F.pmod(F.xxhash64("_row"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     residents = (
@@ -175,33 +260,39 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.93, vec_id: str = "vec
     visitors = (
         assigned.withColumn("cell", F.explode("cells")).join(blocks, ["label", "cell"])
         .withColumn("visit_block", deal("visitors")).withColumn("home_block", every("homes")).withColumn("resident", F.lit(False))
+        .withColumn("cells", F.slice("cells", 1, 1))
     )
 
     def compare(group: pa.Table) -> pa.Table:
-        row = group["_row"].to_numpy()
-        matrix = group["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(row), -1)
-        norms = np.linalg.norm(matrix, axis=1)
-        cells = group["cells"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(row), -1)
-        lives = group["resident"].to_numpy(zero_copy_only=False).astype(bool)
-        a, b = np.flatnonzero(~lives), np.flatnonzero(lives)
-        linked = matrix[a] @ matrix[b].T / (norms[a][:, None] * norms[b][None]) >= cosine
-        linked &= row[a][:, None] != row[b][None]
-        links = _spanning(linked, row[a], row[b]) if linked.any() else np.empty((0, 2), np.int64)
-        # residents that also visit the visitor's home meet it there: count the pair where the visitor's number is smaller
-        x, y = np.nonzero(linked & (row[a][:, None] > row[b][None]))
-        for part in range(0, len(x), 1 << 18):
-            i, j = x[part : part + (1 << 18)], y[part : part + (1 << 18)]
-            twice = (cells[b[j]] == cells[a[i], 0][:, None]).any(1)
-            linked[i[twice], j[twice]] = False
-        n = np.zeros(len(row), np.int64)
-        copies = group["copies"].to_numpy()
-        n[a], n[b] = linked @ copies[b], copies[a] @ linked
+        sides = []
+        for side in (group.filter(pc.invert(group["resident"])), group.filter(group["resident"])):
+            lists = [side[c].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(side), -1 if len(side) else 0) for c in ("vector", "cells")]
+            sides.append((side["_row"].to_numpy(), side["copies"].to_numpy(), lists[0].astype(float), lists[1]))
+        (row_a, copies_a, a, cells_a), (row_b, copies_b, b, cells_b) = sides
+        norm_a, norm_b = np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1)
+        n_a, n_b, links = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64), []
+        for i, j in product(range(0, len(a), BLOCK_ROWS), range(0, len(b), BLOCK_ROWS)):
+            x, y = slice(i, i + BLOCK_ROWS), slice(j, j + BLOCK_ROWS)
+            linked = a[x] @ b[y].T / (norm_a[x][:, None] * norm_b[y][None]) >= cosine
+            linked &= row_a[x][:, None] != row_b[y][None]
+            if not linked.any():
+                continue
+            links.append(_spanning(linked, row_a[x], row_b[y]))
+            # residents that also visit the visitor's home meet it there: count the pair where the visitor's number is smaller
+            homes, own = np.unique(cells_a[x, 0], return_inverse=True)
+            visited = np.stack([(cells_b[y] == home).any(1) for home in homes])
+            linked &= ~visited[own] | (row_a[x][:, None] < row_b[y][None])
+            n_a[x] += linked @ copies_b[y]
+            n_b[y] += copies_a[x] @ linked
+        found = np.concatenate(links) if links else np.empty((0, 2), np.int64)
+        if len(links) > 1:
+            found = _shortened(found)
+        row, n = np.concatenate([row_a, row_b]), np.concatenate([n_a, n_b])
         some = np.flatnonzero(n)
-        none = np.full
         return pa.table({
-            "a": np.concatenate([row[some], links[:, 0]]),
-            "b": pa.array(np.concatenate([none(len(some), -1), links[:, 1]])),
-            "n": np.concatenate([n[some], none(len(links), 0)]),
+            "a": np.concatenate([row[some], found[:, 0]]),
+            "b": np.concatenate([np.full(len(some), -1), found[:, 1]]),
+            "n": np.concatenate([n[some], np.zeros(len(found), np.int64)]),
         })
 
     fields = ["label", "cell", "home_block", "visit_block", "_row", "vector", "copies", "cells", "resident"]

@@ -42,6 +42,18 @@ def test_links_against_all_pairs(spark, monkeypatch, block_rows):
         assert links[i] or r.component_id == i
 
 
+def test_index_reaches_partners_in_a_dense_group():
+    rng = np.random.default_rng(4)
+    group = vectors.unit_rows(np.eye(64)[0] + 0.025 * rng.standard_normal((9000, 64)))
+    others = vectors.unit_rows(rng.standard_normal((14000, 64)))
+    index = vectors.fit_index(np.concatenate([group[:7000], others]), 1_000_000, 0.93)
+    unseen = group[7000:]
+    cells = index.cells(unseen, index.visits)
+    meet = np.stack([(cells == home).any(1) for home in cells[:, 0]])
+    near = np.triu(unseen @ unseen.T >= 0.93, 1)
+    assert (meet | meet.T)[near].mean() >= 0.97
+
+
 def test_copies_count_as_links_of_their_own(spark):
     rows = [(i, [1.0, 0.0, 0.0, 0.0], 1) for i in range(10, 3010)] + [(5, [1.0, 0.1, 0.0, 0.0], 1), (6, [0.0, 0.0, 1.0, 0.0], 1), (7, [1.0, 0.0, 0.0, 0.0], 2), (None, [0.0, 0.0, 1.0, 0.0], 1)]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
