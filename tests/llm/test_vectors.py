@@ -71,14 +71,29 @@ def test_tables_without_usable_vectors(spark):
     assert vectors.near_vectors(lone).first().n_links == 0
 
 
-def test_recall_on_the_embeddings_table(spark):
+def test_recall_on_the_embeddings_table(spark, monkeypatch):
+    """The table holds no near copies, so pairs and a dense group are added; small cells make a large grid."""
     import os
 
-    frame = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/embeddings.parquet")
-    rows = frame.where("label is not null").collect()
-    total = 0
-    for label in {r.label for r in rows}:
-        m = vectors.unit_rows(np.array([r.embedding for r in rows if r.label == label], float))
-        total += int((m @ m.T >= 0.93).sum()) - len(m)
-    found = vectors.near_vectors(frame).groupBy().sum("n_links").first()[0]
-    assert 0.97 * total <= found <= total
+    monkeypatch.setattr(vectors, "CELL_ROWS", 4)
+    fitted, fit = [], vectors.fit_index
+    monkeypatch.setattr(vectors, "fit_index", lambda *args: fitted.append(fit(*args)) or fitted[-1])
+    frame = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/embeddings.parquet").select("vec_id", "embedding", "label")
+    rows = [tuple(r) for r in frame.where("label is not null").collect()]
+    rng = np.random.default_rng(6)
+    base = vectors.unit_rows(np.array([v for _, v, _ in rows[:400]], float))
+    near = base + 0.03 * rng.standard_normal(base.shape)
+    group = base[0] + 0.028 * rng.standard_normal((1000, base.shape[1]))
+    first = max(i for i, _, _ in rows) + 1
+    rows += [(first + i, v.tolist(), rows[i][2] if i < len(near) else rows[0][2]) for i, v in enumerate(np.concatenate([near, group]))]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: r.n_links for r in vectors.near_vectors(frame).collect()}
+    assert len(fitted[0].first) * len(fitted[0].second) > 4 * 64
+    true = {}
+    for label in {label for _, _, label in rows}:
+        ids = [i for i, _, own in rows if own == label]
+        m = vectors.unit_rows(np.array([v for _, v, own in rows if own == label], np.float32).astype(float))
+        true |= dict(zip(ids, ((m @ m.T >= 0.93).sum(1) - 1).tolist()))
+    assert all(got[i] <= n for i, n in true.items())
+    for kind in ([i for i, n in true.items() if n == 1], [i for i, n in true.items() if n > 100]):
+        assert len(kind) > 300 and sum(got[i] for i in kind) >= 0.97 * sum(true[i] for i in kind)
