@@ -198,15 +198,17 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.93, vec_id: str = "vec
     is at least ``cosine``. ``n_links`` counts a vector's links, ``component_id``
     is the smallest id that it reaches over links, its own included, and
     ``kept`` tells whether that is its own. NULL labels, and vectors that are
-    NULL, zero, of another dimension than most, or hold NULL or non-finite
-    components, link with nothing. A repeated id stands for rows of their own.
+    NULL, zero, or hold NULL or non-finite components, link with nothing.
+    Vectors of different dimensions don't link with each other. A repeated id
+    stands for rows of their own.
 
     Equal vectors of a label, told by two 64-bit hashes, take part once with
     the number of their copies, so a vector that fills a third of the table
-    costs no more than any other.
+    costs no more than any other. One-dimensional vectors are equal if their
+    signs are.
 
-    The index is fitted on SAMPLE_ROWS vectors at most; every vector is
-    indexed. Each visits its nearest cells and is compared there with the
+    Each dimension has an index of its own, fitted on SAMPLE_ROWS vectors at
+    most; every vector is indexed. Dimensions with few vectors have one cell. Each visits its nearest cells and is compared there with the
     vectors at home. A pair that both sides would find is counted on one side
     only, so links need not be gathered to count them. A cell's visitors and
     residents are dealt into blocks of bounded size, and a block returns counts
@@ -216,32 +218,41 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.93, vec_id: str = "vec
     out = [c for c in embeddings.columns if c not in ("n_links", "component_id", "kept")]
     length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
     sound = F.col(label).isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & (length > 0)
-    same = [F.when(sound, F.xxhash64(F.lit(seed), F.col(label), F.col(vector))) for seed in (1, 2)]
+    direction = F.when(F.size(vector) == 1, F.array(F.signum(F.get(vector, F.lit(0))))).otherwise(F.col(vector).cast("array<double>"))
+    same = [F.when(sound, F.xxhash64(F.lit(seed), F.col(label), direction)) for seed in (1, 2)]
     rows = stored(embeddings.select(*out, F.monotonically_increasing_id().alias("_row"), same[0].alias("_one"), same[1].alias("_two")), "vectors")
     numbers = "array<float>" if embeddings.schema[vector].dataType.simpleString() == "array<float>" else "array<double>"
     usable = rows.where("_one is not null").select(
         "_row", "_one", "_two", F.col(vec_id).cast("long").alias("id"), F.col(label).alias("label"), F.col(vector).cast(numbers).alias("vector"))
-    sizes = usable.groupBy(F.size("vector").alias("n_dims")).count().orderBy(F.desc("count"), "n_dims").first()
-    if sizes is None or sizes.n_dims < 2:
-        lone = F.col(vec_id)
-        return rows.select(*out, F.lit(0).cast("long").alias("n_links"), lone.cast("long").alias("component_id"), F.lit(True).alias("kept"))
-    usable = usable.where(F.size("vector") == sizes.n_dims)
     distinct = stored(
-        usable.groupBy("_one", "_two").agg(F.min("_row").alias("_row"), F.count("*").alias("copies"), F.min("id").alias("id")), "distinct")
-    n_vectors = distinct.count()
-    drawn = distinct.where(F.pmod(F.xxhash64("_row"), F.lit(1 << 30)) < int(min(1.0, SAMPLE_ROWS / n_vectors) * (1 << 30))).select("_row")
-    sample = usable.join(F.broadcast(drawn.limit(2 * SAMPLE_ROWS)), "_row").select("vector")
-    index = fit_index(np.array([r.vector for r in sample.collect()] or [r.vector for r in usable.limit(1).collect()]), n_vectors, cosine)
+        usable.groupBy("_one", "_two").agg(
+            F.min("_row").alias("_row"), F.count("*").alias("copies"), F.min("id").alias("id"), F.min(F.size("vector")).alias("n_dims")),
+        "distinct")
+    # cells are numbered across the indexes; a dimension without an index has the cell of its negative number
+    indexes, n_cells = {}, 0
+    for n_dims, n_vectors in distinct.where("n_dims > 1").groupBy("n_dims").count().where(F.col("count") > CELL_ROWS).collect():
+        share = int(min(1.0, SAMPLE_ROWS / n_vectors) * (1 << 30))
+        drawn = distinct.where((F.col("n_dims") == n_dims) & (F.pmod(F.xxhash64("_row"), F.lit(1 << 30)) < share)).select("_row")
+        sample = usable.join(F.broadcast(drawn.limit(2 * SAMPLE_ROWS)), "_row").select("vector")
+        index = fit_index(np.array([r.vector for r in sample.collect()]), n_vectors, cosine)
+        indexes[n_dims] = index, n_cells
+        n_cells += len(index.first) * len(index.second)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                matrix = batch.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-                cells = index.cells(unit_rows(matrix.astype(float)), index.visits)
+            lengths = pc.list_value_length(batch.column("vector"))
+            for n_dims in lengths.unique().to_pylist():
+                part = batch.filter(pc.equal(lengths, n_dims))
+                if n_dims in indexes:
+                    index, start = indexes[n_dims]
+                    matrix = part.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(-1, n_dims)
+                    cells = start + index.cells(unit_rows(matrix.astype(float)), index.visits)
+                else:
+                    cells = np.full((part.num_rows, 1), -n_dims)
                 lists = pa.ListArray.from_arrays(np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32), cells.astype(np.int32).ravel())
-                yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=["_row", "label", "vector", "copies", "cells"])
+                yield pa.RecordBatch.from_arrays([*part.columns, lists], names=["_row", "label", "vector", "copies", "cells"])
 
-    compared = usable.select("_row", "label", "vector").join(distinct.select("_row", "copies"), "_row")
+    compared = usable.select("_row", "label", "vector").join(distinct.where("n_dims > 1").select("_row", "copies"), "_row")
     kind = compared.schema["label"].dataType.simpleString()
     assigned = stored(compared.mapInArrow(assign, f"_row long, label {kind}, vector {numbers}, copies long, cells array<int>"), "cells")
     home = F.col("cells")[0]

@@ -63,6 +63,20 @@ def test_copies_count_as_links_of_their_own(spark):
     assert got[6] == (1, 6, True) and got[None][:2] == (1, 6)
 
 
+def test_vectors_of_every_dimension_are_compared(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(rng.standard_normal((300, 8)))]
+    wide = rng.standard_normal((100, 12)).repeat(2, 0) + 0.02 * rng.standard_normal((200, 12))
+    rows += [(1000 + i, v.tolist(), 1) for i, v in enumerate(wide)]
+    rows += [(2000, [1.0, 2.0], 1), (2001, [1.0, 2.1], 1), (2002, [1.0, 2.0], 1), (2003, [1.0, -2.0], 1)]
+    rows += [(3000, [0.5], 1), (3001, [7.0], 1), (3002, [-1.0], 1), (3003, [-3.0], 1), (3004, [2.0], 1), (3005, [2.0], 2)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_vectors(frame).collect()}
+    assert sum(got[1000 + i] == (1, 1000 + i - i % 2) for i in range(200)) >= 194
+    assert [got[i] for i in range(2000, 2004)] == [(2, 2000)] * 3 + [(0, 2003)]
+    assert [got[i] for i in range(3000, 3006)] == [(2, 3000), (2, 3000), (1, 3002), (1, 3002), (2, 3000), (0, 3005)]
+
+
 def test_tables_without_usable_vectors(spark):
     frame = spark.createDataFrame([(1, None, 1), (2, [0.0, 0.0], 1)], "vec_id long, embedding array<float>, label int")
     assert {(r.n_links, r.component_id, r.kept) for r in vectors.near_vectors(frame).collect()} == {(0, 1, True), (0, 2, True)}
