@@ -40,9 +40,9 @@ def relative_path(spark: SparkSession, path: Column, root: str) -> Column:
     return F.when(path.startswith(base), F.substring(path, len(base) + 1, 1 << 30)).otherwise(path)
 
 
-def _arrow_uri(uri: str) -> str:
-    """The same place under the scheme names that Arrow knows."""
-    return re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "file:///", uri))
+def arrow_uri(spark: SparkSession, root: str) -> str:
+    """``root`` in full, under the scheme names that Arrow knows."""
+    return re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "file:///", qualified(spark, root)))
 
 
 def write_gzipped(files: DataFrame, root: str) -> int:
@@ -51,7 +51,7 @@ def write_gzipped(files: DataFrame, root: str) -> int:
     A file appears under its name only when complete, and one that is there
     already is left alone, so a task can run again.
     """
-    uri = _arrow_uri(qualified(files.sparkSession, root))
+    uri = arrow_uri(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = arrow_fs.FileSystem.from_uri(uri)
