@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazewatch.llm import licenses, mixing, packing, quality, repeats, simhash, token_counts, url_rules, vectors
+from hazewatch.llm import licenses, mixing, packing, quality, repeats, simhash, token_counts, token_files, url_rules, vectors
 from hazewatch.llm.tables import read_table, stored
 
 
@@ -69,3 +69,12 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return repeats.cut_repeats(docs).select(
         "doc_id", "repeats.n_bytes", "repeats.n_removed", F.size("repeats.spans").cast("long").alias("n_spans"),
         F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every document's token ids to compressed files, in order of their ids, and describe what the files hold."""
+    docs = read_table(spark, tables_dir, "documents")
+    folder = token_files.new_folder(docs)
+    files = token_files.write_token_files(docs, folder, token_files.tokenizer_file())
+    return token_files.read_token_files(files, folder, docs.schema["doc_id"].dataType).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
