@@ -8,6 +8,7 @@ occurs, and the size in bytes and length in ids of every block, all compressed.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import uuid
@@ -37,7 +38,7 @@ FILE_IDS = 1 << 22
 #: Text that one task writes, about.
 TASK_BYTES = 64 << 20
 
-#: Distinct words whose ids a task remembers before it starts anew.
+#: Distinct words whose ids a Python worker remembers, from task to task, before it starts anew.
 REMEMBERED_WORDS = 1_000_000
 
 #: Characters that Python takes for white space and the tokenizer doesn't.
@@ -45,7 +46,7 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 class WordTokens(dict):
-    """Token ids of texts, remembered by word, for vocabularies that drop white space between words."""
+    """Token ids of texts, remembered by word, for a vocabulary of lower-case words without white space."""
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -54,15 +55,21 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        split = [[text] if _SEPARATORS.search(text) else text.split() for text in texts]
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        new = list({word for words in split for word in words if word not in self})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        self[word] = found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return found
+
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text`` as little-endian 32-bit integers."""
+        return b"".join(map(self.__getitem__, [text] if _SEPARATORS.search(text) else text.split()))
+
+
+@functools.cache
+def word_tokens(tokenizer_file: str) -> WordTokens:
+    """One memory of words for all tasks of a Python worker."""
+    return WordTokens(tokenizer_file)
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -117,7 +124,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     dealt = rows.repartitionByRange(max(1, -(-size // TASK_BYTES)), *order).sortWithinPartitions(*order)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordTokens(tokenizer), np.array([end_id], "<u4").tobytes()
+        words, end = word_tokens(tokenizer), np.array([end_id], "<u4").tobytes()
         filesystem, base = arrow_fs.FileSystem.from_uri(uri)
         filesystem.create_dir(base, recursive=True)
         part, number = TaskContext.get().partitionId(), 0
@@ -138,7 +145,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         for batch in batches:
             for at in range(0, batch.num_rows, 256):  # few texts at a time, so that a file ends near its size
                 some = batch.slice(at, 256)
-                found = [ids + end for ids in words.encode(some.column(1).to_pylist())]
+                found = [words.encode(text) + end for text in some.column(1).to_pylist()]
                 doc_ids.append(some.column(0))
                 encoded += found
                 waiting += sum(map(len, found)) // 4
