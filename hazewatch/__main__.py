@@ -64,9 +64,10 @@ def main(argv: list[str] | None = None) -> None:
         pipeline.full_rebuild(store, bronze.read_bronze(store)).groupBy().count().show()
     elif args.command == "refresh":
         store = TableStore(spark, args.store)
-        stream = spark.readStream.schema(bronze.read_bronze(store).schema).parquet(store.path("bronze"))
-        handler = stream_jobs.bronze_refresh_handler(store, store_input=False)
-        query = stream_jobs.start(stream, handler, args.checkpoint, available_now=args.once)
+        refresh_tables = stream_jobs.bronze_refresh_handler(store, store_input=False)
+        query = stream_jobs.start(
+            store.commits("bronze"), lambda commits, batch_id: refresh_tables(store.added_by("bronze", commits), batch_id),
+            args.checkpoint, available_now=args.once)
         query.awaitTermination()
 
 

@@ -1,4 +1,4 @@
-"""Star schema operators: calendar parts, dimensions, the fact and star joins."""
+"""Star schema operators: calendar parts, dimensions and the fact."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hazewatch.config import DEFAULT_SPEC, LOCATION_COLUMNS, TS, AirQualitySpec
 from hazewatch.functions.keys import date_key, location_key, reading_key
 from hazewatch.functions.scoring import prominent_pollutant, station_index
-from hazewatch.operators.joins import bounded_broadcast
 
 DIM_LOCATION_COLUMNS = ("location_pk", "latitude", "longitude", "country", "state", "city", "station")
 DIM_DATE_COLUMNS = ("date_pk", "measurement_time", "aqi_year", "aqi_month", "aqi_quarter", "aqi_day", "aqi_hour")
@@ -83,26 +82,6 @@ def air_quality_fact(stations: DataFrame, spec: AirQualitySpec = DEFAULT_SPEC, w
     return s.select(*cols)
 
 
-def star_join(
-    fact: DataFrame,
-    dates: DataFrame,
-    locations: DataFrame,
-    spec: AirQualitySpec = DEFAULT_SPEC,
-) -> DataFrame:
-    """Inner join of the fact to both dimensions on their hash keys.
-
-    Dimensions are broadcast when their row count is within the configured
-    bound, so the fact is never shuffled for the join; above the bound the
-    join falls back to sort-merge. A location key shared by several
-    locations pairs each fact row with each of them.
-    """
-    d = bounded_broadcast(dates, spec.broadcast_max_rows)
-    loc = bounded_broadcast(locations, spec.broadcast_max_rows)
-    return fact.join(d, fact["date_fk"] == d["date_pk"], "inner").join(
-        loc, fact["location_fk"] == loc["location_pk"], "inner"
-    )
-
-
 def representative_points(locations: DataFrame, keys: tuple[str, ...] = ("country", "state", "city")) -> DataFrame:
     """Per city, the dimension rows with the smallest ``location_pk`` (ties all kept)."""
     w = Window.partitionBy(*keys).orderBy("location_pk")

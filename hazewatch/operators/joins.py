@@ -16,6 +16,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def star_join(fact: DataFrame, dates: DataFrame, locations: DataFrame, max_rows: int) -> DataFrame:
+    """Inner join of the fact to both dimensions on their hash keys.
+
+    A dimension of at most ``max_rows`` rows is broadcast, so the fact is not
+    shuffled; above that the join falls back to sort-merge. A location key
+    shared by several rows of ``locations`` pairs each fact row with each of them.
+    """
+    dates, locations = bounded_broadcast(dates, max_rows), bounded_broadcast(locations, max_rows)
+    return fact.join(dates, F.col("date_fk") == F.col("date_pk")).join(locations, F.col("location_fk") == F.col("location_pk"))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a small intermediate so later counts and joins reuse it.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazewatch.config import DEFAULT_SPEC, LOCATION_COLUMNS, TS, AirQualitySpec
 from hazewatch.functions.values import parse_reading, round_number
-from hazewatch.operators.joins import bounded_broadcast
+from hazewatch.operators.joins import bounded_broadcast, cut_lineage
 
 LINEAGE_COLUMNS = ("_stg_file_name", "_stg_file_load_ts", "_stg_file_md5", "_copy_data_ts")
 STATION_KEYS = (TS, *LOCATION_COLUMNS)
@@ -43,13 +43,13 @@ def latest_documents(bronze: DataFrame, spec: AirQualitySpec = DEFAULT_SPEC) ->
     The winners (one id per snapshot time) are semi-joined back; that list is
     bounded by the number of snapshot times, and broadcast when small enough.
     """
-    winners = kept_files(bronze).select(F.col("kept_id").alias("id"))
+    winners = cut_lineage(kept_files(bronze).select(F.col("kept_id").alias("id")))
     return bronze.join(bounded_broadcast(winners, spec.broadcast_max_rows), "id", "left_semi")
 
 
 def superseded(bronze: DataFrame, spec: AirQualitySpec = DEFAULT_SPEC) -> DataFrame:
     """Bronze rows that lose to a newer file for the same snapshot, with the file that replaced them."""
-    kept = kept_files(bronze)
+    kept = cut_lineage(kept_files(bronze))
     rows = bronze.where(F.col(TS).isNotNull()).select("id", TS, "_stg_file_name", "_stg_file_load_ts")
     return (
         rows.join(bounded_broadcast(kept, spec.broadcast_max_rows), TS, "inner")
@@ -77,10 +77,11 @@ def flatten_records(documents: DataFrame, payload: str = "json_data") -> DataFra
 
     def text(field: str):
         value = F.try_variant_get(F.col("rec"), f"$.{field}", "string")
-        # numbers with an exponent render as 1.0E-7; only those, not strings of that form, are spelled out
+        # numbers written with an exponent render as 1000.0 or 1.0E-7; only those, not strings of that form, are spelled out
         kind = F.schema_of_variant(F.try_variant_get(F.col("rec"), f"$.{field}", "variant"))
         plain = F.regexp_replace(value.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
-        return F.when(value.rlike(r"^-?[0-9.]+E-?[0-9]+$") & (kind != "STRING"), F.coalesce(plain, value)).otherwise(value)
+        plain = F.coalesce(plain, value.try_cast("decimal(38,0)").cast("string"), value)
+        return F.when(value.rlike(r"^-?[0-9]+(\.0|\.[0-9]+E-?[0-9]+)$") & (kind != "STRING"), plain).otherwise(value)
 
     def number(field: str):
         value = F.try_variant_get(F.col("rec"), f"$.{field}", "decimal(12,7)")

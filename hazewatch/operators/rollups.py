@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hazewatch.config import DEFAULT_SPEC, TS, AirQualitySpec
 from hazewatch.functions.scoring import prominent_pollutant, rollup_index, station_index
 from hazewatch.functions.values import decimal_to_scaled, scaled_mean_expr, scaled_to_decimal
-from hazewatch.operators.joins import bounded_broadcast
+from hazewatch.operators.joins import star_join
 
 CITY_KEYS = ("country", "state", "city")
 HOUR_SCALE = 6
@@ -66,28 +66,35 @@ def _day_of_hours(hour_units: DataFrame, spec: AirQualitySpec) -> DataFrame:
     )
 
 
-def city_hour(
-    fact: DataFrame,
-    dates: DataFrame,
-    locations: DataFrame,
-    spec: AirQualitySpec = DEFAULT_SPEC,
-) -> DataFrame:
-    """City-hour rollup: mean measures per snapshot time and city over the star schema.
+def city_sums(fact: DataFrame, dates: DataFrame, locations: DataFrame, spec: AirQualitySpec = DEFAULT_SPEC) -> DataFrame:
+    """Sums of each measure and the number of readings (``_n``) per snapshot time and city, over the star schema.
 
-    A reading counts once for every location at its coordinates. Readings are
-    summed per time and location key first, and those sums weighted by the
-    number of the city's locations with that key, so readings are never
-    multiplied.
+    A reading counts once for every location at its coordinates: the cities are
+    joined as one row per key and city with the number of its locations, so
+    readings are not multiplied. With broadcast dimensions the only shuffle is
+    that of the partial sums.
     """
-    per_key = _sums(fact, ["date_fk", "location_fk"], spec)
     cities = locations.groupBy("location_pk", *CITY_KEYS).agg(F.count(F.lit(1)).alias("_members"))
-    if locations.count() <= spec.broadcast_max_rows:  # cities has no more rows than locations
-        cities = F.broadcast(cities)
-    times = bounded_broadcast(dates.select("date_pk", "measurement_time"), spec.broadcast_max_rows)
-    joined = per_key.join(cities, per_key["location_fk"] == cities["location_pk"]).join(times, F.col("date_fk") == F.col("date_pk"))
-    keys = ["measurement_time", *CITY_KEYS]
-    weighted = [F.sum(F.col(c) * F.col("_members")).alias(c) for c in (*spec.measure_columns, "_n")]
-    return _score_hour(_means(joined.groupBy(*keys).agg(*weighted), keys, spec, HOUR_SCALE), "measurement_time", spec)
+    times = dates.select("date_pk", "measurement_time")
+    joined = star_join(fact, times, cities, spec.broadcast_max_rows)
+    sums = [F.sum(F.col(c).cast("long") * F.col("_members")).alias(c) for c in spec.measure_columns]
+    return joined.groupBy("measurement_time", *CITY_KEYS).agg(*sums, F.sum("_members").alias("_n"))
+
+
+def add_up(sums: DataFrame, spec: AirQualitySpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per snapshot time and city from several rows of ``city_sums``, such as changes made one after another."""
+    totals = [F.sum(c).alias(c) for c in (*spec.measure_columns, "_n")]
+    return sums.groupBy("measurement_time", *CITY_KEYS).agg(*totals).where("_n > 0")
+
+
+def city_hour_of_sums(sums: DataFrame, spec: AirQualitySpec = DEFAULT_SPEC) -> DataFrame:
+    """City-hour rows from one row of sums per snapshot time and city."""
+    return _score_hour(_means(sums, ["measurement_time", *CITY_KEYS], spec, HOUR_SCALE), "measurement_time", spec)
+
+
+def city_hour(fact: DataFrame, dates: DataFrame, locations: DataFrame, spec: AirQualitySpec = DEFAULT_SPEC) -> DataFrame:
+    """City-hour rollup: mean measures per snapshot time and city over the star schema."""
+    return city_hour_of_sums(city_sums(fact, dates, locations, spec), spec)
 
 
 def city_day(hourly: DataFrame, spec: AirQualitySpec = DEFAULT_SPEC) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hazewatch.config import DEFAULT_SPEC, LOCATION_COLUMNS, TS, AirQualitySpec
 from hazewatch.functions.scoring import coverage_gate, station_index
-from hazewatch.operators.joins import bounded_broadcast
+from hazewatch.operators.joins import bounded_broadcast, cut_lineage
 
 CITY_DAY_KEYS = ("measurement_date", "country", "state", "city")
 
@@ -54,7 +54,7 @@ def city_day_spread(city_days: DataFrame, stations: DataFrame, spec: AirQualityS
         F.max(station_index(spec=spec)).alias("max_station_aqi"),
         F.count_distinct(F.when(station_index(spec=spec) > 0, F.struct(*LOCATION_COLUMNS))).alias("published_stations"),
     )
-    per_city = bounded_broadcast(per_city, spec.broadcast_max_rows).select(
+    per_city = bounded_broadcast(cut_lineage(per_city), spec.broadcast_max_rows).select(
         *[F.col(k).alias(f"_{k}") for k in CITY_DAY_KEYS], "max_station_aqi", "published_stations"
     )
     on = None

@@ -80,8 +80,9 @@ def derive_from_stations(store: TableStore, stations: DataFrame, spec: AirQualit
     """Store the scored wide table, dimensions, fact and rollups built from station rows.
 
     Layouts match the incremental refresh: every time-keyed table is
-    partitioned by ``measurement_date``, and ``location_by_date`` keeps the
-    distinct locations of each day for later dimension rebuilds.
+    partitioned by ``measurement_date``, ``location_by_date`` keeps the
+    distinct locations of each day for later dimension rebuilds, and
+    ``city_sums`` the sums behind the city means, to which refreshes add.
     """
     store.write("aqi_wide", with_day(dimn.aqi_wide(stations, spec), TS), (DATE_PART,))
     star = build_star(stations, spec)
@@ -90,9 +91,9 @@ def derive_from_stations(store: TableStore, stations: DataFrame, spec: AirQualit
     store.write("location_by_date", day_locations, (DATE_PART,))
     locations = store.write("dim_location", star.dim_location)
     fact = store.write("air_quality_fact", star.fact, (DATE_PART,))
-    hourly = store.write(
-        "city_hour", with_day(rollups.city_hour(fact.drop(DATE_PART), dates, locations, spec), "measurement_time"), (DATE_PART,)
-    )
+    sums = with_day(rollups.city_sums(fact.drop(DATE_PART), dates, locations, spec), "measurement_time")
+    sums = store.write("city_sums", sums, (DATE_PART,)).drop(DATE_PART)
+    hourly = store.write("city_hour", with_day(rollups.city_hour_of_sums(sums, spec), "measurement_time"), (DATE_PART,))
     daily = rollups.city_day(hourly.drop(DATE_PART), spec)
     return store.write("city_day", daily, (DATE_PART,))
 

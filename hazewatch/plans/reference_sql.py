@@ -234,8 +234,7 @@ JOIN (
       rank() OVER (PARTITION BY country, state, city ORDER BY {_LOC_PK}) AS rnk
     FROM (SELECT DISTINCT latitude, longitude, country, state, city, station FROM station_measures) l
   ) x WHERE rnk = 1
-) r ON c.country IS NOT DISTINCT FROM r.country AND c.state IS NOT DISTINCT FROM r.state
-   AND c.city IS NOT DISTINCT FROM r.city"""
+) r ON c.country = r.country AND c.state = r.state AND c.city = r.city"""
 
 STATE_MAP_ALL = _MAP_ALL
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hazewatch.config import DEFAULT_SPEC, AirQualitySpec
 from hazewatch.functions.scoring import band_color, marker_radius
 from hazewatch.operators.dimensional import representative_points
-from hazewatch.operators.joins import bounded_broadcast
+from hazewatch.operators.joins import bounded_broadcast, cut_lineage, star_join
 
 TREND_MEASURES = DEFAULT_SPEC.measure_columns  # pm25 first, as the station chart lists them
 
@@ -55,17 +55,8 @@ def date_options(dates: DataFrame) -> DataFrame:
     )
 
 
-def _trend_pairs(
-    fact: DataFrame,
-    dates: DataFrame,
-    locations: DataFrame,
-    spec: AirQualitySpec,
-) -> DataFrame:
-    d = bounded_broadcast(dates.select("date_pk", "measurement_time"), spec.broadcast_max_rows)
-    loc = bounded_broadcast(locations, spec.broadcast_max_rows)
-    return fact.join(d, fact["date_fk"] == d["date_pk"], "inner").join(
-        loc, fact["location_fk"] == loc["location_pk"], "inner"
-    )
+def _trend_pairs(fact: DataFrame, dates: DataFrame, locations: DataFrame, spec: AirQualitySpec) -> DataFrame:
+    return star_join(fact, dates.select("date_pk", "measurement_time"), locations, spec.broadcast_max_rows)
 
 
 def _trend_columns(spec: AirQualitySpec) -> list:
@@ -131,20 +122,10 @@ def chart_series(trend: DataFrame) -> DataFrame:
 
 
 def _map_points(city_days: DataFrame, locations: DataFrame, spec: AirQualitySpec) -> DataFrame:
-    reps = representative_points(locations).select(
-        F.col("country").alias("_country"),
-        F.col("state").alias("_state"),
-        F.col("city").alias("_city"),
-        "latitude",
-        "longitude",
-    )
-    reps = bounded_broadcast(reps, spec.broadcast_max_rows)
-    on = (
-        city_days["country"].eqNullSafe(reps["_country"])
-        & city_days["state"].eqNullSafe(reps["_state"])
-        & city_days["city"].eqNullSafe(reps["_city"])
-    )
-    return city_days.join(reps, on, "inner")
+    """City-days with the coordinates of their city. A city without a country, state or name is not on the map."""
+    keys = ["country", "state", "city"]
+    points = cut_lineage(representative_points(locations).select(*keys, "latitude", "longitude"))
+    return city_days.join(bounded_broadcast(points, spec.broadcast_max_rows), keys)
 
 
 def _map_columns(spec: AirQualitySpec) -> list:

@@ -59,19 +59,10 @@ def bronze_file_handler(store: TableStore, table: str = "bronze", quarantine_tab
     """
 
     def handle(files: DataFrame, batch_id: int) -> None:
-        files = bronze_src.not_loaded_yet(_each_once(files), store, table, quarantine_table, batch_id)
+        tag = f"batch {batch_id}"
+        files = bronze_src.not_loaded_yet(_each_once(files), store, table, quarantine_table, tag)
         staged = cut_lineage(bronze_src.parse_landed(files).withColumn("_copy_data_ts", F.current_timestamp()))
-        bad = staged.where(F.col("reason").isNotNull()).select(
-            F.col("_stg_file_name").alias("path"),
-            "reason",
-            F.col("_stg_file_load_ts").alias("modification_time"),
-            F.col("_stg_file_md5").alias("file_md5"),
-        ).distinct().withColumn("quarantined_at", F.current_timestamp())
-        store.replace_batch(quarantine_table, bad, batch_id, None)
-        base = bronze_src.next_id(store, table, batch_id)
-        good = staged.where(F.col("reason").isNull()).withColumn("id", F.monotonically_increasing_id() + F.lit(base))
-        rows = good.select(*bronze_src.BRONZE_COLUMNS).withColumn(DAY, F.to_date(TS))
-        store.replace_batch(table, rows, batch_id, DAY)
+        bronze_src.add_documents(store, staged, table, quarantine_table, tag)
 
     return handle
 
@@ -133,7 +124,7 @@ def bronze_refresh_handler(store: TableStore, spec: AirQualitySpec = DEFAULT_SPE
             store.replace_batch("bronze", rows.withColumn(DAY, F.to_date(TS)), batch_id, DAY)
         times = touched_times(rows)
         flow.refresh_clean(touched_dates(times))
-        flow.refresh_star(times)
+        flow.refresh_stations(times, batch_id)
 
     return handle
 
@@ -158,20 +149,18 @@ def reading_refresh_handler(store: TableStore, spec: AirQualitySpec = DEFAULT_SP
             new = new.unionByName(old)
         # Materialised before it replaces the partitions it was read from.
         merged = cut_lineage(reshape.merge_text_maxima(new, spec).withColumn(DAY, F.to_date(TS)))
-        store.replace_partitions("station_text_max", merged, DAY, dates, may_empty=False)
+        store.replace_partitions("station_text_max", merged, DAY, dates)
         stations = reshape.station_rows_from_maxima(merged.drop(DAY), spec)
-        store.replace_partitions("station_measures", stations.withColumn(DAY, F.to_date(TS)), DAY, dates, may_empty=False)
+        store.replace_partitions("station_measures", stations.withColumn(DAY, F.to_date(TS)), DAY, dates)
 
     return handle
 
 
 def station_refresh_handler(store: TableStore, spec: AirQualitySpec = DEFAULT_SPEC) -> Handler:
-    """Store new station rows, then refresh dimensions, fact and rollups for the dates they touch."""
+    """Add new station rows to the scored table, the fact, the dimensions and the rollups."""
     flow = IncrementalFlow(store, spec, inputs_only_grow=True)
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        store.replace_batch("station_input", rows.withColumn(DAY, F.to_date(TS)), batch_id, DAY)
-        flow.append_rows(rows, batch_id)
-        flow.refresh_star(touched_times(rows), "station_input", rows_appended=True)
+        flow.add_stations(cut_lineage(rows.where(F.col(TS).isNotNull())), batch_id)
 
     return handle

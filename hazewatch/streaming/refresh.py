@@ -5,18 +5,16 @@ date of the snapshot time) and no derived row depends on rows of another
 snapshot, except through the location dimension and the daily means. A refresh
 therefore:
 
-1. recomputes the station-level tables of the touched dates from the stored
-   inputs of those dates only (partition-pruned scans), with the same operators
-   as a full rebuild;
+1. adds the scored and fact rows of new station rows, or, where a newer file
+   can retract readings, derives the station-level tables of the touched dates
+   again from the stored inputs of those dates;
 2. finds the location keys whose member locations changed (a new location
    sharing coordinates re-pairs old readings);
-3. recomputes the city-hours of the touched snapshot times and of every time
-   that uses a changed key, keeps the other hours of those days as they are
-   stored, and takes the daily means again.
+3. adds to the stored sums and counts of each city-hour what the batch changes,
+   under the batch's id, and takes the means of the touched days from the sums.
 
-Recomputing from stored inputs makes a replayed batch a no-op, and a late
-file for an old snapshot simply makes its date a touched date, so its
-readings are retracted and replaced.
+A batch that runs again replaces the change that its first attempt added, and a
+late file for an old snapshot changes the sums of that snapshot alone.
 """
 
 from __future__ import annotations
@@ -36,6 +34,9 @@ from hazewatch.plans.store import TableStore
 
 DAY = pipeline.DATE_PART
 
+# The changes of so many batches are merged into one set of files.
+MERGE_AFTER = 100
+
 
 def touched_times(df: DataFrame) -> DataFrame:
     """Distinct snapshot times of a batch."""
@@ -56,25 +57,17 @@ class IncrementalFlow:
     """Keeps the stored tables of the flow equal to a full rebuild over all rows seen so far."""
 
     def __init__(self, store: TableStore, spec: AirQualitySpec = DEFAULT_SPEC, inputs_only_grow: bool = False):
-        """``inputs_only_grow``: the stored inputs never lose rows (readings or station rows
-        arriving), so no touched date can become empty. False for bronze input, where a
-        newer file can retract a whole snapshot."""
+        """``inputs_only_grow``: the stored inputs never lose rows (station rows arriving),
+        so a location once seen stays. False for bronze input, where a newer file can
+        retract a whole snapshot."""
         self.store = store
         self.spec = spec
         self.inputs_only_grow = inputs_only_grow
 
     # ------------------------------------------------------------ inputs
-    def _stored(self, name: str, dates: list[dt.date]) -> DataFrame | None:
-        if not self.store.exists(name):
-            return None
-        return _on_dates(self.store.read(name), dates)
-
-    def _replace(self, name: str, df: DataFrame, dates: list[dt.date], present: set | None = None) -> None:
-        self.store.replace_partitions(name, df, DAY, dates, may_empty=not self.inputs_only_grow, present=present)
-
-    @staticmethod
-    def _days(df: DataFrame) -> set:
-        return {r[0] for r in df.select(DAY).distinct().collect()}
+    def _stored(self, name: str, dates: list[dt.date], without_tag: str | None = None) -> DataFrame | None:
+        stored = self.store.read_or_none(name, without_tag)
+        return None if stored is None else _on_dates(stored, dates)
 
     # ------------------------------------------------------------ bronze -> stations
     def refresh_clean(self, dates: list[dt.date], bronze_table: str = "bronze") -> None:
@@ -82,59 +75,61 @@ class IncrementalFlow:
         bronze = self._stored(bronze_table, dates)
         if bronze is None or not dates:
             return
-        readings = cut_lineage(pipeline.with_day(pipeline.clean_readings(bronze.where(F.col(TS).isNotNull()), self.spec), TS))
-        present = self._days(readings)
-        self._replace("clean_readings", readings, dates, present)
-        # Every reading forms a station row, so station rows exist on exactly the same days.
-        self.refresh_stations_from_readings(readings.drop(DAY), dates, present)
-
-    def refresh_stations_from_readings(self, readings: DataFrame, dates: list[dt.date], present: set | None = None) -> None:
-        stations = pipeline.station_measures(readings, "text", self.spec)
-        self._replace("station_measures", pipeline.with_day(stations, TS), dates, present)
+        readings = pipeline.with_day(pipeline.clean_readings(bronze.where(F.col(TS).isNotNull()), self.spec), TS)
+        self.store.replace_partitions("clean_readings", readings, DAY, dates)
+        stations = pipeline.station_measures(self._stored("clean_readings", dates).drop(DAY), "text", self.spec)
+        self.store.replace_partitions("station_measures", pipeline.with_day(stations, TS), DAY, dates)
 
     # ------------------------------------------------------------ stations -> star and rollups
-    def append_rows(self, new_stations: DataFrame, batch_id: int) -> None:
-        """Scored and fact rows of new station rows, stored under the batch id.
+    def add_stations(self, rows: DataFrame, batch_id: int) -> list[dt.date]:
+        """Everything that new station rows add to the derived tables; returns the dates whose city means changed.
 
-        Both are per-row functions of a station row, so when inputs only grow a
-        batch adds its own rows instead of rewriting the days it touches; a
-        replayed batch replaces its earlier attempt.
+        Scored and fact rows depend on one station row each, so a batch adds its
+        own and reads none of the days it touches.
         """
-        stations = new_stations.select(TS, *LOCATION_COLUMNS, *self.spec.measure_columns)
+        stations = rows.select(TS, *LOCATION_COLUMNS, *self.spec.measure_columns)
         self.store.replace_batch("aqi_wide", pipeline.with_day(dimn.aqi_wide(stations, self.spec), TS), batch_id, DAY)
-        self.store.replace_batch("air_quality_fact", dimn.air_quality_fact(stations, self.spec, with_date=True), batch_id, DAY)
-
-    def refresh_star(self, times: DataFrame, stations_table: str = "station_measures",
-                     rows_appended: bool = False) -> list[dt.date]:
-        """Scored table, fact, dimensions and rollups for the snapshot ``times``; returns every date rewritten.
+        fact = self.store.replace_batch(
+            "air_quality_fact", dimn.air_quality_fact(stations, self.spec, with_date=True), batch_id, DAY)
+        return self._refresh_star(stations, touched_dates(stations), batch_id, fact, None)
 
-        ``rows_appended``: the scored and fact rows of the new station rows were
-        already stored with ``append_rows``, so only dimensions and rollups are
-        recomputed for the touched days.
-        """
+    def refresh_stations(self, times: DataFrame, batch_id: int) -> list[dt.date]:
+        """Derive all tables again for the snapshot ``times``, whose stored station rows may have changed in any way."""
         dates = touched_dates(times)
         if not dates:
             return []
-        stored = self._stored(stations_table, dates)
-        # Scored rows, fact rows, times and locations all exist on exactly the days station rows do.
-        present = None if self.inputs_only_grow else self._days(stored)
-        stations = stored.select(TS, *LOCATION_COLUMNS, *self.spec.measure_columns)
-        if not rows_appended:
-            self._replace("aqi_wide", pipeline.with_day(dimn.aqi_wide(stations, self.spec), TS), dates, present)
-            self._replace("air_quality_fact", dimn.air_quality_fact(stations, self.spec, with_date=True), dates, present)
-        self._replace(
-            "dim_date", pipeline.with_day(dimn.dim_date(stations, self.spec.dim_hour_base), "measurement_time"), dates, present
-        )
+        stations = self._stored("station_measures", dates).select(TS, *LOCATION_COLUMNS, *self.spec.measure_columns)
+        self.store.replace_partitions("aqi_wide", pipeline.with_day(dimn.aqi_wide(stations, self.spec), TS), DAY, dates)
+        self.store.replace_partitions(
+            "air_quality_fact", dimn.air_quality_fact(stations, self.spec, with_date=True), DAY, dates)
+        return self._refresh_star(stations, dates, batch_id, None, times)
+
+    def _refresh_star(self, stations: DataFrame, dates: list[dt.date], batch_id: int,
+                      new_fact: DataFrame | None, times: DataFrame | None) -> list[dt.date]:
+        """Dimensions and city means after a change: fact rows that are new, or ``times`` to be taken again."""
+        if not dates:
+            return []
+        day_times = dimn.dim_date(stations, self.spec.dim_hour_base)
         day_locations = stations.select(F.to_date(TS).alias(DAY), *LOCATION_COLUMNS).distinct()
-        self._replace("location_by_date", day_locations, dates, present)
+        if self.inputs_only_grow:
+            day_times = self._with_stored("dim_date", pipeline.with_day(day_times, "measurement_time"), dates)
+            day_locations = self._with_stored("location_by_date", day_locations, dates)
+        else:
+            day_times = pipeline.with_day(day_times, "measurement_time")
+        self.store.replace_partitions("dim_date", day_times, DAY, dates)
+        self.store.replace_partitions("location_by_date", day_locations, DAY, dates)
         locations, changed = self._new_dim_location(stations)
-        extra = self._dates_with_keys(changed)
-        all_dates = sorted(set(dates) | set(extra))
-        self.refresh_rollups(all_dates, None if present is None else present | set(extra), locations, times, changed)
+        all_dates = sorted({*dates, *self._dates_with_keys(changed), *touched_dates(self._first_attempt(batch_id), DAY)})
+        self._refresh_rollups(all_dates, batch_id, locations, changed, new_fact, times)
         # Last: a batch that dies before this sees the same changed keys when it runs again.
         self.store.write("dim_location", locations)
         return all_dates
 
+    def _with_stored(self, name: str, new: DataFrame, dates: list[dt.date]) -> DataFrame:
+        """``new`` rows and those stored for ``dates``, each once."""
+        old = self._stored(name, dates)
+        return new if old is None else new.unionByName(old).distinct()
+
     def _new_dim_location(self, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The location dimension, and the keys whose member locations changed.
 
@@ -160,28 +155,49 @@ class IncrementalFlow:
         rows = by_date.join(keys, "location_pk", "left_semi").select(DAY).distinct().collect()
         return [r[DAY] for r in rows]
 
-    def refresh_rollups(self, dates: list[dt.date], present: set | None, locations: DataFrame,
-                        times: DataFrame, changed_keys: DataFrame) -> None:
-        """City-hour rows of the snapshot ``times`` and of times with a changed location key, and their city-days.
-
-        ``dates`` are the days of all these times; ``present`` those among
-        them that have fact rows, when known.
+    def _first_attempt(self, batch_id: int) -> DataFrame:
+        """The changes that this batch made to the city sums if it ran before; those times are taken again."""
+        tag = f"batch {batch_id}"
+        if tag in self.store.tags("city_sums"):
+            return self.store.tagged("city_sums", tag).select(DAY, "measurement_time")
+        return self.store.spark.createDataFrame([], f"{DAY} date, measurement_time timestamp_ntz")
+
+    def _refresh_rollups(self, dates: list[dt.date], batch_id: int, locations: DataFrame, changed_keys: DataFrame,
+                         new_fact: DataFrame | None, times: DataFrame | None) -> None:
+        """Add the batch's change to the city sums, then take the city means of ``dates`` from them.
+
+        New fact rows add themselves. Times that were replaced, times with a
+        reading under a changed location key, and those that a first attempt of
+        this batch changed are summed again, and the difference to what other
+        batches stored is added.
         """
-        fact = self._stored("air_quality_fact", dates).select(*dimn.fact_columns(self.spec))
-        rekeyed = fact.join(changed_keys, fact["location_fk"] == changed_keys["location_pk"], "left_semi").select("date_fk")
-        touched = cut_lineage(times.select(date_key(TS).alias("date_fk")).unionByName(rekeyed).distinct())
+        tag = f"batch {batch_id}"
         stored_times = self._stored("dim_date", dates).drop(DAY)
-        hourly = rollups.city_hour(fact.join(touched, "date_fk", "left_semi"), stored_times, locations, self.spec)
-        kept = self.store.read_or_none("city_hour")
-        if kept is not None:
-            kept = _on_dates(kept, dates).drop(DAY).withColumn("date_fk", date_key("measurement_time"))
-            hourly = hourly.unionByName(kept.join(touched, "date_fk", "left_anti").drop("date_fk"))
-            # Materialised before it replaces the partitions it was read from.
-            hourly = cut_lineage(hourly)
-        self._replace("city_hour", pipeline.with_day(hourly, "measurement_time"), dates, present)
-        stored_hourly = self._stored("city_hour", dates).drop(DAY)
-        daily = rollups.city_day(stored_hourly, self.spec)
-        self._replace("city_day", daily, dates, present)
+        fact = self._stored("air_quality_fact", dates)
+        again = fact.join(changed_keys, fact["location_fk"] == changed_keys["location_pk"], "left_semi").select("date_fk")
+        again = again.unionByName(self._first_attempt(batch_id).select(date_key("measurement_time").alias("date_fk")))
+        if times is not None:
+            again = again.unionByName(times.select(date_key(TS).alias("date_fk")))
+        again = cut_lineage(again.distinct())
+        change = rollups.city_sums(fact.join(again, "date_fk", "left_semi"), stored_times, locations, self.spec)
+        if new_fact is not None:
+            change = change.unionByName(rollups.city_sums(
+                new_fact.join(again, "date_fk", "left_anti"), stored_times, locations, self.spec))
+        before = self._stored("city_sums", dates, tag)
+        if before is not None:
+            before = before.drop(DAY).withColumn("date_fk", date_key("measurement_time"))
+            before = before.join(again, "date_fk", "left_semi").drop("date_fk")
+            numbers = (*self.spec.measure_columns, "_n")
+            change = change.unionByName(before.withColumns({c: -F.col(c) for c in numbers}))
+        change = change.groupBy("measurement_time", *rollups.CITY_KEYS).agg(
+            *[F.sum(c).alias(c) for c in (*self.spec.measure_columns, "_n")])
+        self.store.append("city_sums", pipeline.with_day(change, "measurement_time"), (DAY,), tag)
+        hourly = rollups.city_hour_of_sums(rollups.add_up(self._stored("city_sums", dates).drop(DAY), self.spec), self.spec)
+        self.store.replace_partitions("city_hour", pipeline.with_day(hourly, "measurement_time"), DAY, dates)
+        daily = rollups.city_day(self._stored("city_hour", dates).drop(DAY), self.spec)
+        self.store.replace_partitions("city_day", daily, DAY, dates)
+        if batch_id % MERGE_AFTER == MERGE_AFTER - 1:
+            self.store.merge("city_sums", (DAY,))
 
     # ------------------------------------------------------------ results
     def table(self, name: str) -> DataFrame:

@@ -236,12 +236,12 @@ def test_batch_that_dies_before_any_write_is_made_good_by_its_replay(spark, scra
     day1 = _station(spark, [_st(1, 10, "X", "27.1", "78.0", 50, 60, 5, 7, 0, 3, 1)])
     day2 = _station(spark, [_st(2, 9, "Y", "27.1", "78.0", 80, 10, 0, 9, 4, 0, 0, city="Mathura")])
     expected = _rows(_batch_city_day(day1.unionByName(day2)))
-    for fatal in ("dim_date", "location_by_date", "city_hour", "city_day", "dim_location"):
+    for fatal in ("air_quality_fact", "dim_date", "location_by_date", "city_sums", "city_hour", "city_day", "dim_location"):
         store = TableStore(spark, f"{scratch}/{fatal}")
         handle = stream_jobs.station_refresh_handler(store)
         handle(day1, 0)
         with monkeypatch.context() as patch:
-            for method in ("write", "overwrite_partitions"):
+            for method in ("_replace",):
                 def dying(self, name, *args, _call=getattr(TableStore, method), **kwargs):
                     if name == fatal:
                         raise RuntimeError("died")
