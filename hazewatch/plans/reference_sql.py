@@ -312,3 +312,39 @@ LEFT JOIN (
 
 BY_QUERY["station_coverage"] = STATION_COVERAGE
 BY_QUERY["city_day_spread"] = CITY_DAY_SPREAD
+
+_ARC = """2 * 6371 * asin(sqrt(least(1, power(sin(radians(n.latitude - l.latitude) / 2), 2)
+  + cos(radians(l.latitude)) * cos(radians(n.latitude)) * power(sin(radians(n.longitude - l.longitude) / 2), 2))))"""
+_LABELS = ", ".join(f"('{m.label}', {i})" for i, m in enumerate(DEFAULT_SPEC.measures, 1))
+_HOURLY = ", ".join(f"nullif(max({c}), 0)" for c in _M)
+
+# Compares every station with every other one, so it is for small networks.
+NEIGHBOUR_CHECK = f"""
+WITH l AS (
+  SELECT row_number() OVER () AS id, * FROM (
+    SELECT DISTINCT country, state, city, station, latitude, longitude FROM station_measures) d
+), near AS (
+  SELECT * FROM (
+    SELECT l.id, n.id AS other, round({_ARC}, 9) AS distance_km,
+      row_number() OVER (PARTITION BY l.id ORDER BY round({_ARC}, 9), n.country NULLS LAST, n.state NULLS LAST,
+        n.city NULLS LAST, n.station NULLS LAST, n.latitude, n.longitude) AS rn
+    FROM l JOIN l n ON l.id <> n.id
+    WHERE l.latitude IS NOT NULL AND l.longitude IS NOT NULL AND n.latitude IS NOT NULL AND n.longitude IS NOT NULL) r
+  WHERE rn = 1
+), h AS (
+  SELECT l.id, date_trunc('hour', index_record_ts) AS hour, [{_HOURLY}] AS v
+  FROM station_measures s JOIN l ON (s.country, s.state, s.city, s.station, s.latitude, s.longitude)
+    IS NOT DISTINCT FROM (l.country, l.state, l.city, l.station, l.latitude, l.longitude)
+  GROUP BY l.id, date_trunc('hour', index_record_ts)
+), p AS (
+  SELECT a.id, label, a.v[i] AS x, b.v[i] AS y
+  FROM near JOIN h a ON a.id = near.id JOIN h b ON b.id = near.other AND b.hour = a.hour
+  CROSS JOIN (VALUES {_LABELS}) m(label, i) WHERE a.v[i] IS NOT NULL AND b.v[i] IS NOT NULL
+)
+SELECT l.country, l.state, l.city, l.station, l.latitude, l.longitude, m.label AS pollutant,
+  n.city AS neighbour_city, n.station AS neighbour_station, near.distance_km,
+  count(p.x) AS shared_hours, CAST(round(avg(p.x - p.y), 6) AS DECIMAL(22,6)) AS mean_difference,
+  CASE WHEN count(DISTINCT p.x) > 1 AND count(DISTINCT p.y) > 1 THEN round(corr(p.x, p.y), 6) END AS correlation
+FROM near JOIN l ON l.id = near.id JOIN l n ON n.id = near.other
+CROSS JOIN (VALUES {_LABELS}) m(label, i) LEFT JOIN p ON p.id = l.id AND p.label = m.label
+GROUP BY ALL"""
