@@ -38,7 +38,7 @@ FILE_IDS = 1 << 22
 #: Text that one task writes, about.
 TASK_BYTES = 64 << 20
 
-#: Distinct words whose ids a Python worker remembers, from task to task, before it starts anew.
+#: Distinct words whose ids a Python worker remembers, from task to task.
 REMEMBERED_WORDS = 1_000_000
 
 #: Characters that Python takes for white space and the tokenizer doesn't.
@@ -54,15 +54,22 @@ class WordTokens(dict):
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.older = {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
+        if 2 * len(self) >= REMEMBERED_WORDS:
+            self.older = dict(self)  # words that are used again come back from here
             self.clear()
-        self[word] = found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        found = self.older.get(word)
+        if found is None:
+            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = found
         return found
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian 32-bit integers."""
+        if text.isascii():
+            text = text.lower()  # as the tokenizer does; other letters are left to it
         return b"".join(map(self.__getitem__, [text] if _SEPARATORS.search(text) else text.split()))
 
 
