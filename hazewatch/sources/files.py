@@ -6,12 +6,15 @@ import re
 import sys
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql.types import StructType
 
 # Ship this module's task-side code by value, so executors need not have
 # the package installed.
@@ -45,30 +48,67 @@ def arrow_uri(spark: SparkSession, root: str) -> str:
     return re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "file:///", qualified(spark, root)))
 
 
-def write_gzipped(files: DataFrame, root: str) -> int:
-    """Write each row's ``body`` gzipped to ``root/path``, on the executors; return how many files are new.
+@dataclass
+class _Written(WriterCommitMessage):
+    """What one task wrote: paths below the root."""
 
-    A file appears under its name only when complete, and one that is there
-    already is left alone, so a task can run again.
-    """
-    uri = arrow_uri(files.sparkSession, root)
+    paths: list[str]
+
+
+class _GzippedWriter(DataSourceArrowWriter):
+    """Tasks write to a hidden folder; files get their names only when every task is done."""
+
+    def __init__(self, uri: str):
+        self.uri, self.hidden = uri, f".unfinished-{uuid.uuid4().hex}"
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = arrow_fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            written = 0
+    def _place(self):
+        filesystem, base = arrow_fs.FileSystem.from_uri(self.uri)
+        return filesystem, base.rstrip("/")
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
+        filesystem, base = self._place()
+        attempt, paths = uuid.uuid4().hex, []
+        for batch in iterator:
             for row in batch.to_pylist():
-                target = f"{base.rstrip('/')}/{row['path']}"
-                if filesystem.get_file_info(target).type != arrow_fs.FileType.NotFound:
-                    continue
-                folder = target.rsplit("/", 1)[0]
-                filesystem.create_dir(folder, recursive=True)
-                unfinished = f"{folder}/.{uuid.uuid4().hex}"
-                with filesystem.open_output_stream(unfinished, compression="gzip") as out:
+                target = f"{base}/{self.hidden}/{attempt}/{row['path']}"
+                filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                with filesystem.open_output_stream(target, compression="gzip") as out:
                     out.write(row["body"].encode("utf-8"))
-                filesystem.move(unfinished, target)
-                written += 1
-            yield pa.RecordBatch.from_pydict({"written": pa.array([written], pa.int64())})
+                paths.append(f"{attempt}/{row['path']}")
+        return _Written(paths)
+
+    def commit(self, messages: list[_Written | None]) -> None:
+        filesystem, base = self._place()
+        for written in (path for message in messages if message for path in message.paths):
+            target = f"{base}/{written.split('/', 1)[1]}"
+            if filesystem.get_file_info(target).type == arrow_fs.FileType.NotFound:
+                filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                filesystem.move(f"{base}/{self.hidden}/{written}", target)
+        self.abort(messages)
+
+    def abort(self, messages: list[_Written | None]) -> None:
+        filesystem, base = self._place()
+        if filesystem.get_file_info(f"{base}/{self.hidden}").type != arrow_fs.FileType.NotFound:
+            filesystem.delete_dir(f"{base}/{self.hidden}")
 
-    counts = files.select("path", "body").mapInArrow(write, "written long")
-    return counts.agg(F.coalesce(F.sum("written"), F.lit(0))).first()[0]
+
+class GzippedFiles(DataSource):
+    """Data source ``gzipped_files``: each row's ``body`` becomes a file ``path`` below the folder in option ``uri``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "gzipped_files"
+
+    def writer(self, schema: StructType, overwrite: bool) -> _GzippedWriter:
+        return _GzippedWriter(self.options["uri"])
+
+
+def write_gzipped(files: DataFrame, root: str) -> None:
+    """Write each row's ``body`` gzipped to ``root/path``, on the executors.
+
+    A job that fails leaves no file behind, and a file that is there already is
+    left alone.
+    """
+    spark = files.sparkSession
+    spark.dataSource.register(GzippedFiles)
+    files.select("path", "body").write.format("gzipped_files").mode("append").option("uri", arrow_uri(spark, root)).save()

@@ -10,6 +10,7 @@ from collections import Counter
 import duckdb
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from hazewatch.plans.store import TableStore
 from hazewatch.sources import landing
@@ -187,3 +188,16 @@ def test_abort_writes_nothing(spark, scratch):
     with pytest.raises(BronzeLoadError, match="nothing written"):
         load_landed(store, files, "abort")
     assert not store.exists("bronze")
+
+
+def test_a_landing_job_that_fails_leaves_no_files(spark, scratch):
+    from hazewatch.sources.files import write_gzipped
+
+    files = spark.createDataFrame([(f"day/{i}.json.gz", "{}") for i in range(20)], "path string, body string").repartition(4)
+    broken = files.withColumn("body", F.when(F.col("path") != "day/7.json.gz", F.col("body")))
+    with pytest.raises(Exception, match="NoneType"):
+        write_gzipped(broken, scratch)
+    assert os.listdir(scratch) == []
+    write_gzipped(files, scratch)
+    write_gzipped(files, scratch)
+    assert os.listdir(scratch) == ["day"] and len([f for f in os.listdir(f"{scratch}/day") if f.endswith(".gz")]) == 20
