@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
@@ -12,12 +13,24 @@ from pyspark.sql import functions as F
 #: Phrases that name a license.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Opening sentences of common license notices.
+#: Creative Commons conditions, with the ways to write them; the second is that of the full notice.
+CONDITIONS = {
+    "nc": ("nc", "noncommercial", "non commercial"),
+    "nd": ("nd", "noderivatives", "no derivatives", "noderivs"),
+    "sa": ("sa", "sharealike", "share alike"),
+}
+
+#: Creative Commons licenses and their conditions, in the order in which notices give them.
+CREATIVE_COMMONS = {"cc-by": (), "cc-by-nc": ("nc",), "cc-by-nd": ("nd",), "cc-by-sa": ("sa",), "cc-by-nc-nd": ("nc", "nd"), "cc-by-nc-sa": ("nc", "sa")}
+
+#: Opening sentences of common license notices; one license may have several.
 NOTICES = {
+    label: (" ".join(["licensed under cc by", *short, "4 0"]),
+            " ".join(["this work is licensed under a creative commons attribution", *(CONDITIONS[one][1] for one in short), "4 0 international license"]))
+    for label, short in CREATIVE_COMMONS.items()
+} | {
     "apache": "licensed under the apache license version 2 0 you may not use this file except in compliance with the license",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
-    "cc-by-nc": "licensed under cc by nc 4 0",
     "gpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
     "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files to deal in the software without restriction",
     "mpl": "this source code form is subject to the terms of the mozilla public license",
@@ -52,6 +65,23 @@ def phrase_places(words: list[bytes], phrases: Mapping[str, str]) -> list[tuple[
     return found
 
 
+_WRITTEN = "|".join(way for ways in CONDITIONS.values() for way in ways)
+_NAMED = re.compile(rf" (?:cc by|creative commons attribution)((?: (?:{_WRITTEN})(?= ))*) ")
+
+
+def creative_commons(words: list[bytes]) -> set[str]:
+    """The Creative Commons licenses that are named in full; their notices differ in one or two words."""
+    line = b" ".join([b"", *words, b""]).decode("utf-8", "replace")
+    return {
+        "-".join(["cc-by", *(short for short, ways in CONDITIONS.items() if any(f" {way} " in f"{named[1]} " for way in ways))])
+        for named in _NAMED.finditer(line)
+    }
+
+
+def texts_of(notices: str | tuple[str, ...]) -> tuple[str, ...]:
+    return (notices,) if isinstance(notices, str) else notices
+
+
 class NoticeIndex:
     """Containment search for notices, with words ordered from rare to frequent in the corpus.
 
@@ -62,12 +92,13 @@ class NoticeIndex:
     is one whose rarest common word stands so late in the order that too few
     words follow (positional filter). What remains is counted exactly.
     A notice of n words is sought in blocks of 2n words, one every n words, so
-    any stretch of n + 1 words lies within one block.
+    any stretch of n + 1 words lies within one block. A Creative Commons notice
+    counts only where the block names that very license.
     """
 
-    def __init__(self, notices: Mapping[str, str], frequency: Mapping[bytes, int], containment: float):
+    def __init__(self, notices: Mapping[str, str | tuple[str, ...]], frequency: Mapping[bytes, int], containment: float):
         self.notices, self.by_word = [], {}
-        for label, notice in sorted(notices.items()):
+        for label, notice in sorted((label, one) for label, several in notices.items() for one in texts_of(several)):
             length = len(text_words(notice))
             words = sorted(set(text_words(notice)), key=lambda word: (frequency.get(word, 0), word))
             need = max(1, -int(-containment * len(words) // 1))
@@ -88,9 +119,12 @@ class NoticeIndex:
         found: dict[str, float] = {}
         for (notice, at), rank in rarest.items():
             label, length, sought, need = self.notices[notice]
-            block = set(words[at * length : (at + 2) * length])
+            stretch = words[at * length : (at + 2) * length]
+            block = set(stretch)
             if len(block) < need or len(sought) - rank < need:
                 continue
+            if label in CREATIVE_COMMONS and label not in creative_commons(stretch):
+                continue
             if (common := len(block & sought)) >= need:
                 found[label] = max(found.get(label, 0.0), common / len(sought))
         return found
@@ -112,7 +146,7 @@ def word_frequency(docs: DataFrame, vocabulary: frozenset[bytes], text: str = "t
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", phrases: Mapping[str, str] = PHRASES,
-                  notices: Mapping[str, str] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
+                  notices: Mapping[str, str | tuple[str, ...]] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
     """Add a column ``license`` that tells which licenses each whole text names.
 
     Its fields: ``n_words``; ``n_base``, the places where one of ``phrases``
@@ -124,7 +158,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: Mapping[str, str
     A NULL or empty text has no words and empty labels. A column of ``docs``
     named ``license`` is replaced.
     """
-    vocabulary = frozenset(word for notice in notices.values() for word in text_words(notice))
+    vocabulary = frozenset(word for several in notices.values() for notice in texts_of(several) for word in text_words(notice))
     index = NoticeIndex(notices, word_frequency(docs, vocabulary, text), containment)
 
     @F.pandas_udf("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double")
