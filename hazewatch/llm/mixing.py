@@ -71,16 +71,16 @@ def mix_plan(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: float
     """
     docs = docs.drop("size", "source_size", "target", "copies").withColumns({
         "size": word_count(F.col(text)),
-        "draw": F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), F.lit(1 << 40)) / F.lit(float(1 << 40)),
+        "_draw": F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), F.lit(1 << 40)) / F.lit(float(1 << 40)),
     })
     shares = (
-        docs.groupBy(F.col(source).alias("source"), F.floor(F.col("draw") * HASH_SHARES).alias("share"))
+        docs.groupBy(F.col(source).alias("source"), F.floor(F.col("_draw") * HASH_SHARES).alias("share"))
         .agg(F.sum("size").alias("words"))
     )
     targets = source_targets(shares.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    rated = targets.withColumn("rate", rate).withColumn("whole_copies", F.floor("rate")).withColumn(
-        "more_words", (F.col("rate") - F.col("whole_copies")) * F.col("source_size"))
+    rated = targets.withColumn("rate", rate).withColumn("_whole_copies", F.floor("rate")).withColumn(
+        "more_words", (F.col("rate") - F.col("_whole_copies")) * F.col("source_size"))
     line = Window.partitionBy("source").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
     before = shares.withColumn("words_before", F.coalesce(F.sum("words").over(line), F.lit(0)))
     # the share in which the wanted words are reached, and how far into it
@@ -89,23 +89,25 @@ def mix_plan(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: float
         before.withColumnRenamed("source", "share_source")
         .join(rated, F.col("share_source").eqNullSafe(F.col("source")))
         .where((F.col("words") > 0) & (F.col("words_before") < F.col("more_words")))
-        .groupBy(F.col("source").alias("cut_source")).agg(F.max(reached).alias("below"))
+        .groupBy(F.col("source").alias("cut_source")).agg(F.max(reached).alias("_below"))
     )
     plan = rated.join(cut, F.col("source").eqNullSafe(F.col("cut_source")), "left").select(
-        F.col("source").alias("plan_source"), "source_size", "target", "whole_copies", F.coalesce("below", F.lit(0.0)).alias("below"))
+        F.col("source").alias("_plan_source"), "source_size", "target", "_whole_copies", F.coalesce("_below", F.lit(0.0)).alias("_below"))
     plan = stored(plan, "mix")  # one row per source, of known size: small enough to broadcast, texts stay where they are
     return (
-        docs.join(plan, docs[source].eqNullSafe(F.col("plan_source")), "left")
-        .withColumn("copies", (F.col("whole_copies") + (F.col("draw") < F.col("below")).cast("long")).cast("long"))
-        .drop("draw", "plan_source", "whole_copies", "below")
+        docs.join(plan, docs[source].eqNullSafe(F.col("_plan_source")), "left")
+        .withColumn("copies", (F.col("_whole_copies") + (F.col("_draw") < F.col("_below")).cast("long")).cast("long"))
+        .drop("_draw", "_plan_source", "_whole_copies", "_below")
     )
 
 
-def mix_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mixed corpus: each document as many times as ``mix_plan`` gives it copies, with the columns of ``docs``."""
+def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
+    """The mixed corpus: each document as many times as ``mix_plan`` gives it copies, with the columns of ``docs`` as they were."""
+    rows = docs.select(
+        F.struct(*docs.columns).alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(source).alias("source"))
     return (
-        mix_plan(docs, **options)
+        mix_plan(rows, **options)
         .where("copies > 0")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .select(*docs.columns)
+        .select("row.*")
     )

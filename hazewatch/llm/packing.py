@@ -168,7 +168,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     rows = stored(pieces.select(*names, F.monotonically_increasing_id().alias("_row")), "pieces")
     whole = rows.where(F.col("length") == capacity)
     done = [whole.select(*names, (F.col("_row") * 2 + 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))]
-    added = [StructField(name, LongType()) for name in ("sequence_id", "offset", "open")]
+    added = [StructField(name, LongType()) for name in ("sequence_id", "offset", "_open")]
     packed_type = StructType([*rows.schema.fields, *added])
 
     def pack(pool: pa.Table) -> pa.Table:
@@ -180,7 +180,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         np.minimum.at(first, sequence, row)
         is_open = np.zeros(len(row), np.int64) if proven else (gaps[sequence] > 0).astype(np.int64)
         pool = pool.drop_columns("_pool")
-        for name, values in (("sequence_id", first[sequence] * 2), ("offset", offset), ("open", is_open)):
+        for name, values in (("sequence_id", first[sequence] * 2), ("offset", offset), ("_open", is_open)):
             pool = pool.append_column(name, pa.array(values))
         return pool
 
@@ -196,8 +196,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         packed = stored(dealt.groupBy("_pool").applyInArrow(pack, packed_type), "packed")
         if needed is not None and n_sequences(packed) >= needed:
             break
-        done.append(placed(packed.where("open = 0")))
-        waiting = packed.where("open = 1")
+        done.append(placed(packed.where("_open = 0")))
+        waiting = packed.where("_open = 1")
         needed = n_sequences(waiting)
         if pools == 1:
             break

@@ -315,14 +315,14 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.93, vec_id: str = "vec
     counts = found.where("b < 0").groupBy(F.col("a").alias("_row")).agg(F.sum("n").alias("others"))
     groups = connected_components(found.where("b >= 0"), "a", "b").withColumnRenamed("node", "_row")
     grouped = distinct.join(groups, "_row", "left").withColumn("component", F.coalesce("component", "_row"))
-    least = stored(grouped.groupBy("component").agg(F.min("id").alias("least")), "least")
+    least = stored(grouped.groupBy("component").agg(F.min("id").alias("_least")), "least")
     told = stored(
         grouped.join(least, "component").join(counts, "_row", "left")
-        .select("_one", "_two", "least", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "told")
+        .select("_one", "_two", "_least", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "told")
     return (
         rows.join(told, ["_one", "_two"], "left")
         .withColumn("n_links", F.coalesce("n_links", F.lit(0).cast("long")))
-        .withColumn("component_id", F.coalesce("least", F.col(vec_id).cast("long")))
+        .withColumn("component_id", F.coalesce("_least", F.col(vec_id).cast("long")))
         .withColumn("kept", F.coalesce(F.col(vec_id) == F.col("component_id"), F.lit(True)))
         .select(*out, "n_links", "component_id", "kept")
     )

@@ -1,5 +1,7 @@
 import re
 
+from pyspark.sql import functions as F
+
 from hazewatch.llm.mixing import mix_documents, mix_plan, source_targets
 
 
@@ -45,6 +47,9 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark, docs):
     assert all(abs(taken[s] - want[s]) <= 2 * largest[s] for s in sizes), (taken, want)
     again = sorted(map(str, mix_plan(docs.withColumnRenamed("n_chars", "size").repartition(5)).collect()))
     assert again == sorted(map(str, plan))
+    # columns named like those of the plan keep their values
+    docs = docs.withColumns({name: F.lit("own") for name in ("size", "draw", "below", "copies", "target", "row")})
     mixed = mix_documents(docs)
+    assert mixed.where(" or ".join(f"{name} != 'own'" for name in ("size", "draw", "below", "copies", "target", "row"))).count() == 0
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in plan)
     assert mix_documents(docs.limit(0)).count() == 0

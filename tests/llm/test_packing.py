@@ -59,7 +59,7 @@ def test_every_piece_gets_a_place_without_gaps(spark, monkeypatch, pool_rows):
     monkeypatch.setattr(packing, "POOL_ROWS", pool_rows)
     rng = np.random.default_rng(1)
     lengths = np.minimum(rng.integers(1, 140, 600), 100).tolist()
-    pieces = spark.createDataFrame([(i % 590, n, "x") for i, n in enumerate(lengths)], "doc_id long, length long, offset string")
+    pieces = spark.createDataFrame([(i % 590, n, "x", "y") for i, n in enumerate(lengths)], "doc_id long, length long, offset string, open string")
     rows = packing.pack_pieces(pieces, capacity=100).collect()
     assert sorted((r.doc_id, r.length) for r in rows) == sorted((i % 590, n) for i, n in enumerate(lengths))
     sequences = defaultdict(list)

@@ -78,7 +78,7 @@ def test_vectors_of_every_dimension_are_compared(spark):
 
 
 def test_tables_without_usable_vectors(spark):
-    frame = spark.createDataFrame([(1, None, 1), (2, [0.0, 0.0], 1)], "vec_id long, embedding array<float>, label int")
+    frame = spark.createDataFrame([(1, None, 1, "x"), (2, [0.0, 0.0], 1, "x")], "vec_id long, embedding array<float>, label int, least string")
     assert {(r.n_links, r.component_id, r.kept) for r in vectors.near_vectors(frame).collect()} == {(0, 1, True), (0, 2, True)}
     assert vectors.near_vectors(frame.limit(0)).count() == 0
     lone = spark.createDataFrame([(1, [1.0, 2.0], 1)], "vec_id long, embedding array<float>, label int")
