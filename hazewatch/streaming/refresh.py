@@ -197,7 +197,8 @@ class IncrementalFlow:
         daily = rollups.city_day(self._stored("city_hour", dates).drop(DAY), self.spec)
         self.store.replace_partitions("city_day", daily, DAY, dates)
         if batch_id % MERGE_AFTER == MERGE_AFTER - 1:
-            self.store.merge("city_sums", (DAY,))
+            for name in ("city_sums", "aqi_wide", "air_quality_fact"):  # the last two have tagged writes only where inputs grow
+                self.store.merge(name, (DAY,))
 
     # ------------------------------------------------------------ results
     def table(self, name: str) -> DataFrame:

@@ -4,10 +4,12 @@ Stations, coordinates and readings below are made up for the test.
 """
 
 import datetime as dt
+import functools
 import json
 from decimal import Decimal
 
 from oracle import normalize, sort_key
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazewatch.operators import dimensional as dimn
@@ -232,6 +234,19 @@ def test_bronze_refresh_in_any_order_equals_full_rebuild(spark, scratch):
     check()
 
 
+def test_merging_the_files_of_batches_changes_no_result(spark, scratch, monkeypatch):
+    monkeypatch.setattr("hazewatch.streaming.refresh.MERGE_AFTER", 3)
+    days = [_station(spark, [_st(1, 8 + i, "X", "27.1", "78.0", 50 + i, 60, 5, 7, 0, 3, 1)]) for i in range(4)]
+    store = TableStore(spark, scratch)
+    handle = stream_jobs.station_refresh_handler(store)
+    for batch, rows in enumerate(days):
+        handle(rows, batch)
+    handle(days[3], 3)
+    expected = _rows(_batch_city_day(functools.reduce(DataFrame.unionByName, days)))
+    assert _rows(IncrementalFlow(store).table("city_day")) == expected
+    assert len(store.read("air_quality_fact").inputFiles()) == 3 and store.read("air_quality_fact").count() == 4
+
+
 def test_batch_that_dies_before_any_write_is_made_good_by_its_replay(spark, scratch, monkeypatch):
     day1 = _station(spark, [_st(1, 10, "X", "27.1", "78.0", 50, 60, 5, 7, 0, 3, 1)])
     day2 = _station(spark, [_st(2, 9, "Y", "27.1", "78.0", 80, 10, 0, 9, 4, 0, 0, city="Mathura")])
