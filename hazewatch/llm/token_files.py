@@ -12,7 +12,6 @@ import functools
 import os
 import re
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
