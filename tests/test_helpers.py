@@ -1,13 +1,15 @@
 """Round trips of the document splitter and the path glob, against plain-Python references."""
 
+import glob
 import gzip
 import json
 import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from hazewatch.sources.documents import split_json_values
+from hazewatch.sources.documents import split_documents, split_json_values
 from hazewatch.sources.landing import glob_to_regex
 
 JSON = st.recursive(
@@ -55,3 +57,31 @@ def _glob_matches(pattern: str, path: str) -> bool:
 @given(st.text(alphabet="ab/*?.", max_size=8), st.text(alphabet="ab/.", max_size=8))
 def test_glob_regex_equals_brute_force(pattern, path):
     assert bool(re.match(glob_to_regex(pattern), path)) == _glob_matches(pattern, path)
+
+
+def _peak_mb(reset=False):
+    """Largest memory that any Python worker has held since the last reset."""
+    peaks = [0]
+    for folder in glob.glob("/proc/[0-9]*"):
+        try:
+            with open(f"{folder}/cmdline", "rb") as command:
+                if b"pyspark.daemon" not in command.read():
+                    continue
+            if reset:
+                with open(f"{folder}/clear_refs", "w") as clear:
+                    clear.write("5")
+            with open(f"{folder}/status") as status:
+                peaks += [int(line.split()[1]) // 1000 for line in status if line.startswith("VmHWM")]
+        except OSError:  # the worker has ended
+            continue
+    return max(peaks)
+
+
+def test_worker_holds_few_unpacked_files_at_once(spark):
+    # Made-up files: small when packed, 400 kB of text each, 800 MB in all.
+    packed = gzip.compress(b'{"a": "' + b"x" * 400_000 + b'"}')
+    files = spark.range(0, 2000, 1, 1).select(F.lit(packed).alias("content"), "id")
+    before = _peak_mb(reset=True)
+    split = files.select(split_documents(F.when(F.col("id") >= 0, F.col("content"))).alias("s"))
+    assert split.agg(F.sum(F.length(F.get("s.docs", 0)))).first()[0] == 2000 * 400_009
+    assert _peak_mb() < before + 500
