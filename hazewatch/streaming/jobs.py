@@ -147,11 +147,10 @@ def reading_refresh_handler(store: TableStore, spec: AirQualitySpec = DEFAULT_SP
         if old is not None:
             old = old.where(F.col(DAY).isin(dates)).drop(DAY)
             new = new.unionByName(old)
-        # Materialised before it replaces the partitions it was read from.
-        merged = cut_lineage(reshape.merge_text_maxima(new, spec).withColumn(DAY, F.to_date(TS)))
-        store.replace_partitions("station_text_max", merged, DAY, dates)
+            new = reshape.merge_text_maxima(new, spec)
+        merged = store.replace_partitions("station_text_max", new.withColumn(DAY, F.to_date(TS)), DAY, dates)
         stations = reshape.station_rows_from_maxima(merged.drop(DAY), spec)
-        store.replace_partitions("station_measures", stations.withColumn(DAY, F.to_date(TS)), DAY, dates)
+        store.replace_partitions("station_measures", stations.withColumn(DAY, F.to_date(TS)), DAY, dates, grouped=True)
 
     return handle
 
