@@ -151,16 +151,19 @@ def text_maxima(
     A maximum is mergeable: the maxima of two sets of readings, grouped
     again with ``merge_text_maxima``, equal the maxima of their union. An
     incremental job keeps these rows as its state.
+
+    A maximum of texts needs sorted rows. They are shuffled by group first, so
+    that a task sorts one shuffle partition, not all rows of a large file split.
     """
     pid = F.lower(F.col("pollutant_id"))
     aggs = [F.max(F.when(pid == F.lit(m.pollutant_id), F.col("pollutant_avg"))).alias(m.column) for m in spec.measures]
-    return readings.groupBy(*keys).agg(*aggs)
+    return readings.select(*keys, "pollutant_id", "pollutant_avg").repartition(*keys).groupBy(*keys).agg(*aggs)
 
 
 def merge_text_maxima(maxima: DataFrame, spec: AirQualitySpec = DEFAULT_SPEC,
                       keys: tuple[str, ...] = STATION_KEYS) -> DataFrame:
     """Combine rows of ``text_maxima`` that share a group."""
-    return maxima.groupBy(*keys).agg(*[F.max(c).alias(c) for c in spec.measure_columns])
+    return maxima.repartition(*keys).groupBy(*keys).agg(*[F.max(c).alias(c) for c in spec.measure_columns])
 
 
 def station_rows_from_maxima(maxima: DataFrame, spec: AirQualitySpec = DEFAULT_SPEC) -> DataFrame:

@@ -32,6 +32,11 @@ def test_no_python_in_plan(spark, name):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
+def test_readings_are_sorted_only_after_they_are_dealt_by_station(spark):
+    plan = _plan(COMPUTED["station measures"](spark, os.path.join(data_dir(), "sf0.01")))
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
+
+
 def test_star_join_broadcasts_checked_dimensions(spark):
     plan = _plan(jobs.city_hours(spark, os.path.join(data_dir(), "sf0.01")))
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
