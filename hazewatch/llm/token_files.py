@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 import uuid
 from collections.abc import Iterator
 
@@ -43,16 +44,31 @@ REMEMBERED_WORDS = 1_000_000
 #: Characters that Python takes for white space and the tokenizer doesn't.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
+#: Words of these characters are lower-cased and cut here; for them Python and the tokenizer agree on letters and cases.
+_PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+
+#: The tokenizer's own pattern for the parts of a word, for plain lower-case characters.
+_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+
 
 class WordTokens(dict):
-    """Token ids of texts, remembered by word, for a vocabulary of lower-case words without white space."""
+    """Token ids of texts, remembered by word, for a vocabulary of lower-case words without white space.
+
+    A plain word is cut into its parts, which are remembered too, so only a part that
+    is new goes to the tokenizer's merges. Its rules for all of Unicode take
+    longer than those; they are left for other words.
+    """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.merges = self.tokenizer.model
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {code: spelled(chr(code))[0][0] for code in range(0xDF, 0x100)}
         self.older = {}
 
     def __missing__(self, word: str) -> bytes:
@@ -61,10 +77,20 @@ class WordTokens(dict):
             self.clear()
         found = self.older.get(word)
         if found is None:
-            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            found = self._tokenize(word)
         self[word] = found
         return found
 
+    def _tokenize(self, word: str) -> bytes:
+        if _PLAIN.fullmatch(word):
+            parts = _PARTS.findall(word.lower())
+            if parts != [word]:
+                return b"".join([self[part] for part in parts])
+            ids = [token.id for token in self.merges.tokenize(word if word.isascii() else word.translate(self.spelling))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian 32-bit integers."""
         if text.isascii():

@@ -49,6 +49,26 @@ def test_files_give_back_every_document_in_order(spark, docs, monkeypatch):
         at += r.n_tokens
 
 
+PLAIN = st.text(st.sampled_from("abstrelvmdABT'',.!-<|>~059éÉßÿÀ×÷ \n"), max_size=40)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.one_of(PLAIN, st.text(max_size=12)), max_size=5))
+def test_words_cut_into_parts_have_the_ids_of_the_tokenizer(texts):
+    words = token_files.word_tokens(token_files.tokenizer_file())
+    for text in texts:
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_plain_words_need_only_the_merges(monkeypatch):
+    text = "Naïve readers' notes: it's 42,5 <|endoftext|> ÉTÉ"
+    words = token_files.WordTokens(token_files.tokenizer_file())
+    expected = words.tokenizer.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(words, "tokenizer", None)
+    assert np.frombuffer(words.encode(text), "<u4").tolist() == expected
+    assert "readers" in words and "notes" in words  # parts are remembered for other words
+
+
 def test_odd_texts_and_no_documents(spark):
     texts = ["a!\x1c!b", "x" * 3000, "İstanbul ΣΑΣ é ́x", "it's <|endoftext|> 'S", " \x85 ", "12 ½\x0b\x0c三"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
