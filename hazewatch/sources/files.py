@@ -69,12 +69,12 @@ class _GzippedWriter(DataSourceArrowWriter):
         filesystem, base = self._place()
         attempt, paths = uuid.uuid4().hex, []
         for batch in iterator:
-            for row in batch.to_pylist():
-                target = f"{base}/{self.hidden}/{attempt}/{row['path']}"
+            for path, body in zip(batch.column("path").to_pylist(), batch.column("body")):
+                target = f"{base}/{self.hidden}/{attempt}/{path}"
                 filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
                 with filesystem.open_output_stream(target, compression="gzip") as out:
-                    out.write(row["body"].encode("utf-8"))
-                paths.append(f"{attempt}/{row['path']}")
+                    out.write(body.as_buffer())  # the bytes as they lie in the batch, which may hold very many texts
+                paths.append(f"{attempt}/{path}")
         return _Written(paths)
 
     def commit(self, messages: list[_Written | None]) -> None:

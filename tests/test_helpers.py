@@ -4,12 +4,15 @@ import glob
 import gzip
 import json
 import re
+import tracemalloc
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hazewatch.sources.documents import split_documents, split_json_values
+from hazewatch.sources.files import _GzippedWriter
 from hazewatch.sources.landing import glob_to_regex
 
 JSON = st.recursive(
@@ -85,3 +88,19 @@ def test_worker_holds_few_unpacked_files_at_once(spark):
     split = files.select(split_documents(F.when(F.col("id") >= 0, F.col("content"))).alias("s"))
     assert split.agg(F.sum(F.length(F.get("s.docs", 0)))).first()[0] == 2000 * 400_009
     assert _peak_mb() < before + 500
+
+
+def test_files_are_written_without_copies_of_all_their_texts(scratch):
+    # Made-up texts, 20 MB in one batch.
+    texts = [f"{i} é " + "x" * 200_000 for i in range(100)]
+    batch = pa.RecordBatch.from_pydict({"path": [f"day/{i}.json.gz" for i in range(100)], "body": texts})
+    writer = _GzippedWriter(f"file://{scratch}")
+    tracemalloc.start()
+    written = writer.write(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    writer.commit([written])
+    assert peak < 5_000_000
+    for i, text in enumerate(texts):
+        with gzip.open(f"{scratch}/day/{i}.json.gz", "rt", encoding="utf-8") as stored:
+            assert stored.read() == text
