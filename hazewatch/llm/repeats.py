@@ -7,7 +7,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +22,12 @@ HASHED_BYTES = 1 << 18
 #: Suffixes that one task merges.
 MERGED_SUFFIXES = 20_000
 
-#: Suffixes that begin alike up to which they are merged in one task; windows around more of them are counted by hash.
+#: Suffixes with the same core up to which they are merged in one task; more of them are told apart by longer cores first.
 CROWDED = 2_000
 
+#: Into how many ranges the places of a crowded core in its windows are split at a time.
+SPLIT = 4
+
 #: Suffixes that a task holds before it writes them out as runs.
 HELD_SUFFIXES = 200_000
 
@@ -113,24 +115,30 @@ def _sampled(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc", "text").mapInArrow(gathered, "core long, context long, first long, last long, start long, doc long")
 
 
-def _placed(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Texts with the ``places`` of their wanted suffixes."""
-    places = stored(wanted.groupBy("doc").agg(F.collect_set(F.struct("core", "first", "last", "start")).alias("places")), "wanted")
-    return docs.select("doc", "text").join(places, "doc").select("doc", "text", "places")
-
+def _surrounded(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """Wanted suffixes with the bytes of all their windows in a column ``around``. Texts are shuffled here only."""
+    places = stored(wanted.groupBy("doc").agg(F.collect_set(F.struct("core", "crowded", "first", "last", "start")).alias("places")), "wanted")
+    schema = "core long, crowded boolean, first long, last long, start long, doc long, around binary"
 
-def _each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes, list[dict]]]:
-    """The texts of a task with their places; copies of a text once."""
-    seen = set()
-    for batch in batches:
-        for i, doc in enumerate(batch.column(0).to_pylist()):
-            if doc not in seen:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            for i, doc in enumerate(batch.column(0).to_pylist()):
+                if doc in seen:  # copies of a text once
+                    continue
                 seen.add(doc)
-                yield doc, _text_bytes(batch.column(1)[i].as_py()), batch.column(2)[i].as_py()
+                data, found = _text_bytes(batch.column(1)[i].as_py()), batch.column(2)[i].values
+                for part in range(0, len(found), 1000):
+                    some = found.slice(part, 1000)
+                    columns = dict(zip(["core", "crowded", "first", "last", "start"], some.flatten()))
+                    around = [data[first : last + length] for first, last in zip(columns["first"].to_pylist(), columns["last"].to_pylist())]
+                    yield pa.RecordBatch.from_pydict(columns | {"doc": pa.array(np.full(len(some), doc)), "around": pa.array(around, pa.binary())})
 
+    return stored(docs.select("doc", "text").join(places, "doc").select("doc", "text", "places").mapInArrow(cut, schema), "surrounded")
 
-def _runs(docs: DataFrame, wanted: DataFrame, length: int, parts: int) -> DataFrame:
-    """Each task's wanted suffixes as sorted, front-coded runs, one or a few for each part of the core hashes."""
+
+def _runs(suffixes: DataFrame, length: int, parts: int) -> DataFrame:
+    """Each task's suffixes as sorted, front-coded runs, one or a few for each part of the core hashes."""
 
     def coded(suffixes: dict[int, list]) -> Iterator[pa.RecordBatch]:
         for part, rows in suffixes.items():
@@ -144,38 +152,34 @@ def _runs(docs: DataFrame, wanted: DataFrame, length: int, parts: int) -> DataFr
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         suffixes, n = {}, 0
-        for doc, data, places in _each_text(batches):
-            for place in places:
-                start, first = place["start"], place["first"]
-                suffixes.setdefault(place["core"] % parts, []).append(
-                    (data[start : start + length], data[first:start][::-1], doc, first, place["last"], start))
-            n += len(places)
+        for batch in batches:
+            for core, doc, first, last, start, around in zip(*(column.to_pylist() for column in batch.columns)):
+                at = start - first
+                suffixes.setdefault(core % parts, []).append((around[at : at + length], around[:at][::-1], doc, first, last, start))
+            n += batch.num_rows
             if n >= HELD_SUFFIXES:
                 yield from coded(suffixes)
                 suffixes, n = {}, 0
         yield from coded(suffixes)
 
-    return _placed(docs, wanted).mapInArrow(code, "part int, shared binary, rest binary, tails binary, before binary, numbers binary")
+    return suffixes.select("core", "doc", "first", "last", "start", "around").mapInArrow(
+        code, "part int, shared binary, rest binary, tails binary, before binary, numbers binary")
 
 
-def _counted(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """The windows around wanted suffixes that repeat, told by counting their hashes: (doc, first, last).
+def _split(suffixes: DataFrame, width: int, length: int) -> DataFrame:
+    """Deal the windows of each suffix into ranges in which the suffix starts at ``width`` neighbouring places.
 
-    Counts combine before the shuffle, so no task gathers the suffixes of a
-    very frequent core.
+    All windows of a range share ``length - width + 1`` bytes, which become
+    its core. The narrower the range, the longer the core.
     """
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc, data, places in _each_text(batches):
-            for part in range(0, len(places), 1000):
-                rows = [(place["core"], at) for place in places[part : part + 1000] for at in range(place["first"], place["last"] + 1)]
-                core, first = np.array(rows, np.int64).T
-                window = np.array([xxhash.xxh64_intdigest(data[at : at + length]) for _, at in rows], np.uint64).view(np.int64)
-                yield pa.RecordBatch.from_arrays([*map(pa.array, (core, window, np.full(len(rows), doc), first))], names=["core", "window", "doc", "first"])
-
-    windows = stored(_placed(docs, wanted).mapInArrow(spell, "core long, window long, doc long, first long"), "windows")
-    again = stored(windows.groupBy("core", "window").count().where("count > 1").select("core", "window"), "again")
-    return windows.join(again, ["core", "window"]).select("doc", "first", F.col("first").alias("last"))
+    lows = F.expr(f"sequence((start - last) div {width} * {width}, start - first, {width}L)")
+    ranges = suffixes.select("*", F.explode(lows).alias("low")).select(
+        "*", F.greatest("low", F.expr("start - last")).alias("near"), F.least(F.expr(f"low + {width - 1}"), F.expr("start - first")).alias("far"))
+    shared = F.expr(f"substring(around, int(start - low - first + 1), {length - width + 1})")
+    around = F.expr(f"substring(around, int(start - far - first + 1), int({length} + far - near))")
+    return ranges.select(
+        F.xxhash64("low", shared).alias("core"), F.xxhash64("near", "far", around).alias("context"),
+        "doc", F.expr("start - far").alias("first"), F.expr("start - near").alias("last"), "start", around.alias("around"))
 
 
 def repeated_windows(after: np.ndarray, before: list[bytes], near: np.ndarray, far: np.ndarray, length: int) -> np.ndarray:
@@ -231,6 +235,24 @@ def _merged(runs: DataFrame, length: int) -> DataFrame:
     return runs.groupBy("part").applyInArrow(merge, "doc long, first long, last long")
 
 
+def _compared(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Those whose windows all repeat, and one of each kind that shares its core with other kinds.
+
+    The second table also tells whether the core is ``crowded``.
+    """
+    row = [name for name in suffixes.columns if name not in ("core", "context")]
+    # stored, so that the joins below meet plain rows on both sides and Spark can split a very frequent core
+    groups = stored(
+        suffixes.groupBy("core").agg(F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
+        .where("n > 1").select("core", (F.col("low") != F.col("high")).alias("mixed"), (F.col("n") > CROWDED).alias("crowded")), "cores")
+    again = stored(suffixes.join(groups, "core").select(*suffixes.columns, "mixed", "crowded"), "repeated")
+    kinds = stored(
+        again.where("mixed").groupBy("core", "context", "crowded").agg(F.count("*").alias("n"), F.min(F.struct(*row)).alias("one")), "kinds")
+    whole = again.where("not mixed").select("doc", "first", "last").unionByName(
+        again.where("mixed").join(kinds.where("n > 1").select("core", "context"), ["core", "context"]).select("doc", "first", "last"))
+    return whole, kinds.select("core", "crowded", "one.*")
+
+
 def repeated_places(docs: DataFrame, length: int = 200) -> DataFrame:
     """Where strings of ``length`` bytes start that also start anywhere else: (doc, first, last) runs of starts.
 
@@ -240,26 +262,23 @@ def repeated_places(docs: DataFrame, length: int = 200) -> DataFrame:
     2. One whose first CORE bytes occur nowhere else can't be in a repeated
        string and is left out, as in duplicate detection before a string sort.
     3. Where the bytes of all its windows repeat as a whole, the windows do.
-    4. The rest, and one of each kind from step 3 that meets them, are sorted:
+    4. Suffixes of a core found more than CROWDED times would all meet in one
+       task. Their windows are split into ranges with longer cores, for which
+       steps 2 and 3 are repeated, until no core is crowded. A range of one
+       window is its own core, so this ends.
+    5. The rest, and one of each kind from step 3 that meets them, are sorted:
        tasks exchange front-coded sorted runs, merged by loser trees that keep
        the common prefixes. These tell which windows repeat, to the byte.
-    5. Suffixes of a core found more than CROWDED times would all meet in one
-       task. The windows around those are counted by hash instead.
     """
-    sampled = stored(_sampled(docs, length), "suffixes")
-    # stored, so that the joins below meet plain rows on both sides and Spark can split a very frequent core
-    groups = stored(
-        sampled.groupBy("core").agg(F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
-        .where("n > 1").select("core", (F.col("low") != F.col("high")).alias("mixed"), (F.col("n") > CROWDED).alias("crowded")), "cores")
-    again = stored(sampled.join(groups, "core").select(*sampled.columns, "mixed", "crowded"), "repeated")
-    kinds = stored(
-        again.where("mixed").groupBy("core", "context", "crowded")
-        .agg(F.count("*").alias("n"), F.min(F.struct("doc", "first", "last", "start")).alias("one")), "kinds")
-    whole = again.where("not mixed").select("doc", "first", "last").unionByName(
-        again.where("mixed").join(kinds.where("n > 1").select("core", "context"), ["core", "context"]).select("doc", "first", "last"))
-    merged, counted = (kinds.where(F.col("crowded") == kind).select("core", "one.*") for kind in (False, True))
+    whole, kinds = _compared(stored(_sampled(docs, length), "suffixes"))
+    kinds, width = _surrounded(docs, kinds, length), length - CORE + 1
+    merged = kinds.where("not crowded")
+    while width > 1 and not (crowded := kinds.where("crowded")).isEmpty():
+        width = -(-width // SPLIT)
+        more, kinds = _compared(stored(_split(crowded, width, length), "ranges"))
+        whole, merged = whole.unionByName(more), merged.unionByName(kinds.where("not crowded"))
     parts = max(1, -(-merged.count() // MERGED_SUFFIXES))
-    return whole.distinct().unionByName(_merged(_runs(docs, merged, length, parts), length)).unionByName(_counted(docs, counted, length))
+    return whole.distinct().unionByName(_merged(_runs(merged, length, parts), length))
 
 
 def cut_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> DataFrame:

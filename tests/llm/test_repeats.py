@@ -61,3 +61,26 @@ def test_very_long_texts(spark):
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     got = {r.doc_id: [tuple(s) for s in r.repeats.spans] for r in repeats.cut_repeats(frame).collect()}
     assert got == {0: [(0, 300), (250_000, 300_000), (699_700, 700_000)], 1: [(1, 50_001)], 2: [(0, 600)]}
+
+
+def test_near_copies_are_not_spelled_out_window_by_window(spark, monkeypatch):
+    rows = {}
+
+    def counted(df, label):
+        table = stored(df, label)
+        rows[label] = max(rows.get(label, 0), table.count())
+        return table
+
+    stored = repeats.stored
+    monkeypatch.setattr(repeats, "stored", counted)
+    monkeypatch.setattr(repeats, "CROWDED", 20)
+    rng = random.Random(3)
+    body = "".join(rng.choices("abcdefgh ", k=600))
+    texts = []
+    for _ in range(150):
+        at = rng.randrange(len(body))
+        texts.append(body[:at] + "".join(rng.choices("XYZ", k=6)) + body[at:])
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [tuple(s) for s in r.repeats.spans] for r in repeats.cut_repeats(frame).collect()}
+    assert got == {i: spans for i, (_, _, spans, _) in enumerate(naive(texts))}
+    assert max(rows.values()) <= 3 * rows["suffixes"]
