@@ -30,8 +30,11 @@ SHARE_BITS = 12
 #: Largest id plus one; ids share a 32-bit entry with the length of a run of right predictions.
 ID_LIMIT = 1 << 24
 
-_RUN = np.array([1, 2, 3, 4, 5, 6, 7, 7], np.int64) << 24  # the entry's run length after one more right prediction
+_RUN = np.array([1, 2, 3, 4, 5, 6, 7, 7], np.int32) << 24  # the entry's run length after one more right prediction
 _LEAST = 64  # trust stays between this and 2**SHARE_BITS - this, so that no id gets an empty range
+_SPAN = np.int32((1 << SHARE_BITS) - 2 * _LEAST)
+_FACTORS = np.array([0x9E3779B1, 0x85EBCA6B], np.uint32)  # of the hash that finds a slot for the ids before
+_SHIFT = np.uint32(32 - SLOT_BITS)
 _WORD = np.uint64(32)
 _FULL = np.uint64(1 << 32)
 
@@ -56,11 +59,11 @@ class _Blocks:
         self.frequency, self.bits = frequency, bits
         self.before = np.concatenate(([0], np.cumsum(frequency)))
         self.total = np.uint64(bits + SHARE_BITS)
-        self.tables = [np.zeros(blocks << SLOT_BITS, np.uint32) for _ in range(2)]
+        self.tables = [np.zeros(blocks << SLOT_BITS, np.int32) for _ in range(2)]
         self.trust = [np.full(blocks * 8, 1 << SHARE_BITS - 3, np.int32) for _ in range(2)]
         self.slot, self.row = np.arange(blocks) << SLOT_BITS, np.arange(blocks) * 8
-        self.last = np.zeros(blocks, np.int64)
-        self.second = np.zeros(blocks, np.int64)
+        self.last = np.zeros(blocks, np.int32)
+        self.second = np.zeros(blocks, np.int32)
         self.low = np.zeros(blocks, np.uint64)
         self.width = np.full(blocks, np.iinfo(np.uint64).max, np.uint64)
 
@@ -70,43 +73,45 @@ class _Blocks:
             setattr(self, name, getattr(self, name)[:blocks])
 
     def predict(self) -> None:
-        shift = 32 - SLOT_BITS
-        one = self.last * 0x9E3779B1
-        self.at = [self.slot + ((one & 0xFFFFFFFF) >> shift),
-                   self.slot + ((one + self.second * 0x85EBCA6B & 0xFFFFFFFF) >> shift)]
-        entries = [table.take(at).astype(np.int64) for table, at in zip(self.tables, self.at)]
+        one = self.last.view(np.uint32) * _FACTORS[0]
+        two = self.second.view(np.uint32) * _FACTORS[1]
+        two += one
+        self.at = [self.slot + (hashed >> _SHIFT).view(np.int32) for hashed in (one, two)]
+        entries = [table.take(at) for table, at in zip(self.tables, self.at)]
         self.guess = [entry & (ID_LIMIT - 1) for entry in entries]
         self.run = [entry >> 24 for entry in entries]
         self.known = [self.row + run for run in self.run]
         self.trusted = [trust.take(known) for trust, known in zip(self.trust, self.known)]
         self.differ = self.guess[0] != self.guess[1]
-        self.share2 = self.trusted[1].astype(np.int64)
+        self.share2 = self.trusted[1]
         self.share1 = ((1 << SHARE_BITS) - self.share2) * self.trusted[0] >> SHARE_BITS
         self.share1 *= self.differ
         self.end1 = self.share2 + self.share1
         self.share0 = (1 << SHARE_BITS) - self.end1
 
     def narrow_to(self, ids: np.ndarray) -> None:
-        """Take the range of ``ids`` and learn from them."""
+        """Take the range of ``ids`` and learn from them. Sums of products with 0 or 1 are faster than choices by id."""
         right2 = ids == self.guess[1]
         right1 = ids == self.guess[0]
-        bits = self.bits
-        start = np.where(right1, self.share2 << bits, (self.end1 << bits) + self.share0 * self.before.take(ids))
-        size = np.where(right1, self.share1 << bits, self.share0 * self.frequency.take(ids))
-        start[right2] = 0
-        np.copyto(size, self.share2 << bits, where=right2)
+        wrong2 = ~right2
+        only1 = right1 & wrong2
+        taken1 = self.share1 * only1
+        share0 = (self.share0 * (wrong2 ^ only1)).astype(np.int64)
+        start = (self.end1 * wrong2 - taken1).astype(np.int64) << self.bits
+        start += share0 * self.before.take(ids)
+        size = (self.share2 * right2 + taken1).astype(np.int64) << self.bits
+        size += share0 * self.frequency.take(ids)
         unit = self.width >> self.total
         self.low += unit * start.view(np.uint64)
         self.width = unit * size.view(np.uint64)
 
         for table, at, right, run in zip(self.tables, self.at, (right1, right2), self.run):
-            table[at] = ids + np.where(right, _RUN.take(run), 1 << 24)
-        goal2 = np.where(right2, (1 << SHARE_BITS) - _LEAST, _LEAST)
-        self.trust[1][self.known[1]] = self.trusted[1] + (goal2 - self.trusted[1] >> 5)
-        goal1 = np.where(right1, (1 << SHARE_BITS) - _LEAST, _LEAST)
+            table[at] = ids + _RUN.take(run * right)
+        # trust moves towards one end of its span or the other
+        self.trust[1][self.known[1]] = self.trusted[1] + (right2 * _SPAN + _LEAST - self.trusted[1] >> 5)
         # order 1 is asked only where order 2 says something else and is wrong
-        asked = self.differ & ~right2
-        self.trust[0][self.known[0]] = self.trusted[0] + (goal1 - self.trusted[0] >> 5) * asked
+        asked = self.differ & wrong2
+        self.trust[0][self.known[0]] = self.trusted[0] + (right1 * _SPAN + _LEAST - self.trusted[0] >> 5) * asked
         self.second, self.last = self.last, ids
 
     def settled(self) -> tuple[np.ndarray, np.ndarray]:
@@ -137,7 +142,7 @@ def encode(ids: np.ndarray, block_ids: int) -> tuple[np.ndarray, list[bytes]]:
     state = _Blocks(len(lengths), *shares(counts))
     out = np.zeros((len(lengths), lengths[0] + 2), "<u4")
     filled = np.zeros(len(lengths), np.int64)
-    ids = ids.astype(np.int64)
+    ids = ids.astype(np.int32)
     for step in range(lengths[0]):
         if step == lengths[-1]:
             finished = state.low.copy()
@@ -163,7 +168,7 @@ def decode(counts: np.ndarray, blocks: list[bytes], lengths: np.ndarray) -> np.n
             raise DamagedBlock(f"block {number} of {len(blocks)} doesn't match its checksum")
     frequency, bits = shares(counts)
     state = _Blocks(len(blocks), frequency, bits)
-    owner = np.repeat(np.arange(len(frequency)), frequency)
+    owner = np.repeat(np.arange(len(frequency), dtype=np.int32), frequency)
     # one more word than the longest block: a finished block may look once behind its end
     words = np.frombuffer(b"".join(block[4:] for block in blocks) + bytes(8), "<u4").astype(np.uint64)
     at = np.concatenate(([0], np.cumsum([len(block) // 4 - 1 for block in blocks])[:-1]))
@@ -177,9 +182,11 @@ def decode(counts: np.ndarray, blocks: list[bytes], lengths: np.ndarray) -> np.n
             code = code[:len(state.low)]
         state.predict()
         place = np.minimum(((code - state.low) // (state.width >> state.total)).view(np.int64), top)
-        behind = place - (state.end1 << bits)
-        ids = owner.take(np.maximum(behind, 0) // state.share0)
-        ids = np.where(behind >= 0, ids, np.where(place < state.share2 << bits, state.guess[1], state.guess[0]))
+        behind = place - (state.end1.astype(np.int64) << bits)
+        guessed, by2 = behind < 0, place < state.share2.astype(np.int64) << bits
+        # exact: both numbers are far below 2**53, and a quotient that isn't whole stays away from the next whole number
+        ids = owner.take((np.maximum(behind, 0) / state.share0).astype(np.int64))
+        ids = ids * ~guessed + state.guess[1] * by2 + state.guess[0] * (guessed ^ by2)
         out[step, :len(ids)] = ids
         state.narrow_to(ids)
         which, _ = state.settled()

@@ -42,7 +42,7 @@ TASK_BYTES = 64 << 20
 REMEMBERED_WORDS = 1_000_000
 
 #: Characters that Python takes for white space and the tokenizer doesn't.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 #: Words of these characters are lower-cased and cut here; for them Python and the tokenizer agree on letters and cases.
 _PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
@@ -69,6 +69,7 @@ class WordTokens(dict):
         self.merges = self.tokenizer.model
         spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelling = {code: spelled(chr(code))[0][0] for code in range(0xDF, 0x100)}
+        self.packed = [struct.pack("<I", one) for one in range(1 + max(self.tokenizer.get_vocab().values()))]
         self.older = {}
 
     def __missing__(self, word: str) -> bytes:
@@ -82,20 +83,23 @@ class WordTokens(dict):
         return found
 
     def _tokenize(self, word: str) -> bytes:
-        if _PLAIN.fullmatch(word):
-            parts = _PARTS.findall(word.lower())
-            if parts != [word]:
-                return b"".join([self[part] for part in parts])
-            ids = [token.id for token in self.merges.tokenize(word if word.isascii() else word.translate(self.spelling))]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        plain_ascii = word.isascii() and word.isprintable()  # a quicker way to tell most plain words
+        if plain_ascii or _PLAIN.fullmatch(word):
+            lower = word.lower()
+            if not lower.isalpha():  # letters alone are one part
+                parts = _PARTS.findall(lower)
+                if len(parts) > 1:
+                    return b"".join([self[part] for part in parts])
+            tokens = self.merges.tokenize(lower if plain_ascii else lower.translate(self.spelling))
+            return b"".join([self.packed[token.id] for token in tokens])
+        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return b"".join([self.packed[one] for one in ids])
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian 32-bit integers."""
         if text.isascii():
             text = text.lower()  # as the tokenizer does; other letters are left to it
-        return b"".join(map(self.__getitem__, [text] if _SEPARATORS.search(text) else text.split()))
+        return b"".join(map(self.__getitem__, [text] if any(one in text for one in _SEPARATORS) else text.split()))
 
 
 @functools.cache

@@ -79,3 +79,11 @@ def test_odd_texts_and_no_documents(spark):
         read = token_files.read_token_files(token_files.write_token_files(docs, folder, token_files.tokenizer_file()), folder)
         found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in read.collect()}
         assert found == {r.doc_id: [*tokenizer.encode(r.text, add_special_tokens=False).ids, 1] for r in docs.collect()}
+
+
+def test_words_of_letters_alone_are_not_searched_for_parts(monkeypatch):
+    text = "Readers naïve ÉTÉ"
+    words = token_files.WordTokens(token_files.tokenizer_file())
+    expected = words.tokenizer.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(token_files, "_PARTS", None)
+    assert np.frombuffer(words.encode(text), "<u4").tolist() == expected
