@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs as arrow_fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -38,6 +39,9 @@ FILE_IDS = 1 << 22
 #: Text that one task writes, about.
 TASK_BYTES = 64 << 20
 
+#: Text of which every different word is tokenized once, about.
+BATCH_BYTES = 8 << 20
+
 #: Distinct words whose ids a Python worker remembers, from task to task.
 REMEMBERED_WORDS = 1_000_000
 
@@ -50,9 +54,15 @@ _PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 #: The tokenizer's own pattern for the parts of a word, for plain lower-case characters.
 _PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 
+#: The same for many words, each of which ends with a line break.
+_PARTS_OF_LINES = re.compile("(?:'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ\n]+)\n?")
+
 
 class WordTokens(dict):
-    """Token ids of texts, remembered by word, for a vocabulary of lower-case words without white space.
+    """Token ids of texts, for a vocabulary of lower-case words without white space.
+
+    ``encode_all`` takes many texts and looks at each different word of them once, all plain
+    words together. ``encode`` takes one text, and remembers ids by word.
 
     A plain word is cut into its parts, which are remembered too, so only a part that
     is new goes to the tokenizer's merges. Its rules for all of Unicode take
@@ -101,6 +111,50 @@ class WordTokens(dict):
             text = text.lower()  # as the tokenizer does; other letters are left to it
         return b"".join(map(self.__getitem__, [text] if any(one in text for one in _SEPARATORS) else text.split()))
 
+    @functools.cached_property
+    def _merges_of_lines(self):
+        """The vocabulary's merges for many parts at once, by ``tiktoken``.
+
+        Where the vocabulary marks the end of a part, the text has a space, or a line
+        break if the word ends too. A token is twice its id, plus one at the end of a word.
+        Ids follow the order of the merges, and those of single letters come first.
+        """
+        import tiktoken
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        plain = "".join(map(chr, range(0x100)))
+        letters = dict(zip(spelled(plain)[0][0], plain.encode()))  # the bytes of plain words, by their letters in the vocabulary
+        end = self.merges.end_of_word_suffix
+        tokens = {}
+        for token, one in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            spelling = token.removesuffix(end)
+            if letters.keys() >= set(spelling):
+                spelling = bytes(map(letters.get, spelling))
+                if token.endswith(end):
+                    tokens[spelling + b" "], tokens[spelling + b"\n"] = 2 * one, 2 * one + 1
+                else:
+                    tokens[spelling] = 2 * one
+        return tiktoken.Encoding("parts", pat_str=r"[^ \n]+[ \n]", mergeable_ranks=tokens, special_tokens={})
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of different words, as ``encode`` gives them."""
+        plain = pc.match_substring_regex(words, f"^{_PLAIN.pattern}$")
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], pc.if_else(plain, words, "-")), "\n")[0].as_py() + "\n"
+        tokens = self._merges_of_lines.encode_to_numpy(" ".join(_PARTS_OF_LINES.findall(lines.lower())), disallowed_special=())
+        ends = np.concatenate(([0], 4 * (1 + np.flatnonzero(tokens & 1))))
+        found = pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(tokens >> 1)])
+        others = pc.invert(plain)
+        return pc.replace_with_mask(found, others, pa.array(map(self.encode, words.filter(others).to_pylist()), pa.large_binary()))
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each of ``texts`` has, and the ids of all; every different word is tokenized once."""
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        found = self._encode_words(coded.dictionary).take(coded.indices)
+        ends = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1) // 4
+        return np.diff(ends[words.offsets.to_numpy()]), np.frombuffer(found.buffers()[2], "<u4", ends[-1])
+
 
 @functools.cache
 def word_tokens(tokenizer_file: str) -> WordTokens:
@@ -141,6 +195,17 @@ def parse_file(content: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return column["doc_ids"], n_tokens, id_coder.decode(column["counts"].to_numpy(), blocks, lengths)
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts that end with the text that fills ``BATCH_BYTES``."""
+    ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy().astype(np.int64))
+    at = 0
+    while at < len(ends):
+        before = ends[at - 1] if at else 0
+        stop = min(len(ends), 1 + int(np.searchsorted(ends, before + BATCH_BYTES)))
+        yield batch.slice(at, stop - at)
+        at = stop
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1,
                       doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokenize whole texts and write them to files in ``folder``, in order of ``doc_id``.
@@ -160,34 +225,40 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     dealt = rows.repartitionByRange(max(1, -(-size // TASK_BYTES)), *order).sortWithinPartitions(*order)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = word_tokens(tokenizer), np.array([end_id], "<u4").tobytes()
+        words = word_tokens(tokenizer)
         filesystem, base = arrow_fs.FileSystem.from_uri(uri)
         filesystem.create_dir(base, recursive=True)
         part, number = TaskContext.get().partitionId(), 0
-        doc_ids, encoded, waiting = [], [], 0
+        waiting, n_waiting = [], 0
 
         def flush() -> pa.RecordBatch:
-            nonlocal doc_ids, encoded, waiting, number
-            n_tokens = np.array([len(one) // 4 for one in encoded], np.int64)
-            content = file_bytes(pa.concat_arrays(doc_ids), n_tokens, np.frombuffer(b"".join(encoded), "<u4"))
+            nonlocal waiting, n_waiting, number
+            doc_ids, n_tokens, ids = zip(*waiting)
+            n_tokens = np.concatenate(n_tokens)
+            content = file_bytes(pa.concat_arrays(doc_ids), n_tokens, np.concatenate(ids))
             name = f"{part:06d}-{number:06d}-{uuid.uuid4().hex}.tokens"
             with filesystem.open_output_stream(f"{base.rstrip('/')}/{name}") as out:
                 out.write(content)
             row = {"part": [part], "number": [number], "file": [name], "n_docs": [len(n_tokens)],
-                   "n_tokens": [int(n_tokens.sum())], "n_bytes": [len(content)]}
-            doc_ids, encoded, waiting, number = [], [], 0, number + 1
+                   "n_tokens": [n_waiting], "n_bytes": [len(content)]}
+            waiting, n_waiting, number = [], 0, number + 1
             return pa.RecordBatch.from_pydict(row)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):  # few texts at a time, so that a file ends near its size
-                some = batch.slice(at, 256)
-                found = [words.encode(text) + end for text in some.column(1).to_pylist()]
-                doc_ids.append(some.column(0))
-                encoded += found
-                waiting += sum(map(len, found)) // 4
-                if waiting >= FILE_IDS:
-                    yield flush()
-        if encoded:
+            for some in _slices(batch):
+                n_tokens, ids = words.encode_all(some.column(1))
+                ids = np.insert(ids, np.cumsum(n_tokens), end_id)
+                ends = np.cumsum(n_tokens + 1)
+                at = first = 0
+                while at < len(ends):  # a file ends with the document that fills it
+                    stop = min(len(ends), 1 + int(np.searchsorted(ends, first + FILE_IDS - n_waiting)))
+                    last = int(ends[stop - 1])
+                    waiting.append((some.column(0)[at:stop], n_tokens[at:stop] + 1, ids[first:last]))
+                    n_waiting += last - first
+                    at, first = stop, last
+                    if n_waiting >= FILE_IDS:
+                        yield flush()
+        if waiting:
             yield flush()
 
     listing = dealt.mapInArrow(write, "part long, number long, file string, n_docs long, n_tokens long, n_bytes long")

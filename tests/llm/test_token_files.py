@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -87,3 +88,39 @@ def test_words_of_letters_alone_are_not_searched_for_parts(monkeypatch):
     expected = words.tokenizer.encode(text, add_special_tokens=False).ids
     monkeypatch.setattr(token_files, "_PARTS", None)
     assert np.frombuffer(words.encode(text), "<u4").tolist() == expected
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.one_of(PLAIN, st.text(max_size=12)), max_size=8))
+def test_a_column_of_texts_has_the_ids_of_the_tokenizer(texts):
+    words = token_files.word_tokens(token_files.tokenizer_file())
+    n_tokens, ids = words.encode_all(pa.array(texts, pa.string()))
+    expected = [words.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert n_tokens.tolist() == [len(one) for one in expected]
+    assert ids.tolist() == [one for text in expected for one in text]
+
+
+def test_plain_words_of_a_column_are_tokenized_together(monkeypatch):
+    words = token_files.WordTokens(token_files.tokenizer_file())
+    texts = ["Naïve readers' notes: it's 42,5 <|endoftext|>", "", "unheardofwords " * 50]
+    expected = [words.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    words.encode_all(pa.array(["x"]))  # reads the vocabulary
+    monkeypatch.setattr(words, "tokenizer", None)
+    monkeypatch.setattr(words, "merges", None)  # which take one word at a time
+    assert words.encode_all(pa.array(texts))[1].tolist() == [one for text in expected for one in text]
+
+
+def test_files_end_with_the_document_that_fills_them(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "FILE_IDS", 10)
+    docs = spark.createDataFrame([(i, "word " * n) for i, n in enumerate([3, 4, 2, 30, 0, 9, 1])], "doc_id long, text string")
+    folder = token_files.new_folder(docs)
+    files = token_files.write_token_files(docs, folder, token_files.tokenizer_file())
+    assert [(r.n_docs, r.n_tokens) for r in files.orderBy("part", "number").collect()] == [(3, 12), (1, 31), (2, 11), (1, 2)]
+    read = token_files.read_token_files(files, folder).orderBy("doc_id").collect()
+    assert [(r.start, r.n_tokens) for r in read] == [(0, 4), (4, 5), (9, 3), (12, 31), (43, 1), (44, 10), (54, 2)]
+
+
+def test_texts_are_taken_in_parts_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(token_files, "BATCH_BYTES", 5)
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3, 4, 5], "text": ["abc", "de", "f", "ghijklmn", ""]})
+    assert [part.column(0).to_pylist() for part in token_files._slices(batch)] == [[1, 2], [3, 4], [5]]
